@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Accepted forms of event time, each with the rewrite into one canonical
 # instant text "yyyy-MM-dd HH:mm:ss+HH:MM".  Date-only and day-first forms are
@@ -77,7 +78,7 @@ def fold_value(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).lower().strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_text(values: pd.Series) -> pd.Series:
     """Vectorised ``fold_value`` for a column of distinct values."""
     return values.map(fold_value, na_action="ignore")
