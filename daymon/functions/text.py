@@ -78,7 +78,16 @@ def fold_value(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).lower().strip()
 
 
-@F.pandas_udf(T.StringType())
-def fold_text(values: pd.Series) -> pd.Series:
-    """Vectorised ``fold_value`` for a column of distinct values."""
-    return values.map(fold_value, na_action="ignore")
+def _fold_udf():
+    # Built inside a function so the worker receives the function itself and
+    # needs nothing but the standard library and pandas to run it.
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(lambda v: ud.normalize("NFKC", v).lower().strip(), na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())
+
+
+# Vectorised ``fold_value`` for a column of distinct values.
+fold_text = _fold_udf()
