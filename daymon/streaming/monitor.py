@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import run_timestamp, shift, to_date
 from ..functions.measures import combine, exact_parts
 from ..operators.audit import audit_rows_for_days
-from ..operators.log import upsert_log, upsert_table
+from ..operators.log import upsert_log
 from ..operators.metrics import source_rows
 from ..spec import MonitorSpec
+from .totals import upsert_by_month
 
 SUMMARY_COLUMNS = ("day", "dimension", "rows", "total")
 
@@ -95,7 +96,7 @@ def start_monitor_log(
         try:
             # Days changed by this batch: at most one per calendar day.
             days = [r["day"] for r in batch.select("day").distinct().collect() if r["day"] is not None]
-            upsert_table(session, batch, summary_path, ["day", "dimension"], SUMMARY_COLUMNS)
+            upsert_by_month(batch, summary_path, ["day", "dimension"], SUMMARY_COLUMNS)
         finally:
             batch.unpersist()
         refresh_days(session, summary_path, log_path, spec, days, run_timestamp(), start, end)

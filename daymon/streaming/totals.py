@@ -24,6 +24,15 @@ from ..spec import MonitorSpec
 
 TOTAL_COLUMNS = ("day", "dimension", "total")
 EXPORT_TOTAL_COLUMNS = ("day", "dimension", "total", "rows")
+# Stored totals are partitioned by month: a batch rewrites only the months it
+# touched, and a table of a few rows per day stays a few files per month.
+MONTH_COL = "month"
+
+
+def upsert_by_month(batch: DataFrame, path: str, keys, columns) -> None:
+    """Upsert ``batch`` into a month-partitioned table at ``path``."""
+    with_month = batch.select(*columns).withColumn(MONTH_COL, F.date_format("day", "yyyy-MM"))
+    upsert_table(batch.sparkSession, with_month, path, keys, (*columns, MONTH_COL), MONTH_COL)
 
 
 def _start(
@@ -70,7 +79,7 @@ def start_daily_totals(
     """Keep ``out_path`` equal to the daily totals of every row seen so far."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch.sparkSession, batch, out_path, ["day", "dimension"], TOTAL_COLUMNS)
+        upsert_by_month(batch, out_path, ["day", "dimension"], TOTAL_COLUMNS)
 
     return _start(running_totals(stream, spec), sink, checkpoint, "update", available_now, name)
 
@@ -103,7 +112,7 @@ def start_export_totals(
     )
 
     def totals_sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch.sparkSession, batch, out_path, ["day", "dimension"], EXPORT_TOTAL_COLUMNS)
+        upsert_by_month(batch, out_path, ["day", "dimension"], EXPORT_TOTAL_COLUMNS)
 
     def bad_sink(batch: DataFrame, batch_id: int) -> None:
         # One partition per batch: a replayed batch overwrites exactly its own lines.
