@@ -27,6 +27,14 @@ def allowed_filter(dimension: str | Column, spec: MonitorSpec) -> Column:
     return c.isin(list(spec.allowed))
 
 
+def excluded_filter(dimension: str | Column, spec: MonitorSpec) -> Column:
+    """Rows the allow-list leaves out, written so the scan can push it down."""
+    c = F.col(dimension) if isinstance(dimension, str) else dimension
+    if spec.allowed is None:
+        return c.isNull()
+    return c.isNull() | ~c.isin(list(spec.allowed))
+
+
 def anti_join_keys(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     """Rows of ``left`` whose key matches no row of ``right``; null matches null.
 

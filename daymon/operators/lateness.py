@@ -171,3 +171,31 @@ def restated_rows(logged: DataFrame, current: DataFrame) -> DataFrame:
         "current_status",
     )
 
+
+
+def load_delay_profile(
+    df: DataFrame, spec: MonitorSpec, loaded_col: str = "loaded_at", run_hour_utc: int = DEFAULT_RUN_HOUR_UTC
+) -> DataFrame:
+    """Per allowed value: how long after their day rows load.
+
+    ``delay_days`` is the number of calendar days from the row's day to the
+    UTC date it loaded on.  Rows are counted by delay band (up to 1 day, 2-7,
+    8-30, over 30) and by whether they missed the daily run for their day;
+    this sizes the look-back and the rerun window.  One aggregation, partial
+    inside each task.
+    """
+    delay = F.datediff(F.to_date(F.col(loaded_col)), as_day(spec.date_col))
+    late = F.col(loaded_col) > day_at_utc(as_day(spec.date_col), 1, run_hour_utc)
+    return (
+        df.where(allowed_filter(spec.dimension_col, spec))
+        .groupBy(F.col(spec.dimension_col).alias("dimension"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(late).alias("late_rows"),
+            F.count_if(delay <= 1).alias("within_1_day"),
+            F.count_if(delay.between(2, 7)).alias("within_7_days"),
+            F.count_if(delay.between(8, 30)).alias("within_30_days"),
+            F.count_if(delay > 30).alias("over_30_days"),
+            F.max(delay).alias("max_delay_days"),
+        )
+    )

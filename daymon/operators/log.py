@@ -125,6 +125,15 @@ def upsert_log(spark: SparkSession, updates: DataFrame, path: str, checkpointed:
     return read_log(spark, path)
 
 
+def expose_as_view(df: DataFrame, name: str, global_view: bool = True) -> DataFrame:
+    """Register audit rows as a (global) temporary view for SQL users."""
+    if global_view:
+        df.createOrReplaceGlobalTempView(name)
+    else:
+        df.createOrReplaceTempView(name)
+    return df
+
+
 def log_snapshot(log: DataFrame, day=None) -> DataFrame:
     """The whole log (``None``), one day, or the latest day (``"latest"``)."""
     if day is None:
@@ -179,3 +188,17 @@ def violation_rows(log: DataFrame, include_gaps: bool = False) -> DataFrame:
     if include_gaps:
         cond = cond | (F.col("completeness_status") == F.lit(INCOMPLETE))
     return log.where(cond)
+
+
+def log_coverage_gaps(log: DataFrame) -> DataFrame:
+    """Days inside each monitored table's logged span that have no log row.
+
+    A missing day means the monitor did not run (or wrote nothing) that day.
+    Each table's span is expanded into its days, bounded by the calendar, and
+    anti-joined with the distinct logged days.
+    """
+    keys = ["dataset", "table_name"]
+    logged = log.select(*keys, "day").distinct()
+    spans = logged.groupBy(*keys).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    days = spans.select(*keys, F.explode(F.sequence("first", "last")).alias("day"))
+    return days.join(logged, [*keys, "day"], "left_anti")

@@ -94,7 +94,9 @@ def report_from_totals(totals: DataFrame, spec: MonitorSpec, start, baseline: st
     )
 
 
-def metric_report(df: DataFrame, spec: MonitorSpec, start, end, baseline: str = OBSERVED) -> DataFrame:
+def metric_report(
+    df: DataFrame, spec: MonitorSpec, start, end, baseline: str = OBSERVED, ordered: bool = False
+) -> DataFrame:
     """Report rows for [start, end], one per day and allowed value with rows.
 
     The totals of ``start - 1`` are read as a warm-up day and dropped after

@@ -15,7 +15,7 @@ from ..functions.dates import as_day
 from ..functions.measures import exact_parts, combine, exact_sum
 from ..functions.text import fold_text
 from ..spec import MonitorSpec
-from ._common import allowed_filter
+from ._common import allowed_filter, excluded_filter
 from .metrics import daily_totals
 
 ALLOWED = "allowed"
@@ -65,8 +65,7 @@ def presence_span(df: DataFrame, spec: MonitorSpec) -> DataFrame:
 
 def excluded_by_day(df: DataFrame, spec: MonitorSpec) -> DataFrame:
     """Per day: rows and spend the exact allow-list leaves out, and how many are variants."""
-    kept = allowed_filter(spec.dimension_col, spec)
-    excluded = df.where(~F.coalesce(kept, F.lit(False)))
+    excluded = df.where(excluded_filter(spec.dimension_col, spec))
     exact, rest = exact_parts(F.col(spec.measure_col))
     per_value = excluded.groupBy(as_day(spec.date_col).alias("day"), F.col(spec.dimension_col).alias("platform")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(exact).alias("e"), F.sum(rest).alias("r")

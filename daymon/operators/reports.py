@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.measures import exact_sum
 from ..functions.status import status_rule
+from .metrics import CALENDAR, previous_total
 from ..spec import DROP, NEGATIVE, OK, SPIKE, ZERO, MonitorSpec
 
 DEFAULT_DROP_RATIOS = (0.02, 0.05, 0.1)
@@ -74,3 +76,26 @@ def top_movers(changes: DataFrame, spec: MonitorSpec, per_day: int = 3) -> DataF
     return ranked.where(F.col("rank") <= per_day).select(
         "day", F.col("rank").cast("int").alias("rank"), "dimension", "pct_change", "status"
     )
+
+
+def share_shift(totals: DataFrame) -> DataFrame:
+    """Each value's share of its day's total and the change since the day before.
+
+    ``share`` is in percent of the day's sum over all values (null when that
+    sum is null or zero); ``share_change`` is the difference in percentage
+    points from the same value's share on the calendar day before.  The day
+    sums are one row per day, so the join and the window stay small.
+    """
+    day_sum = totals.groupBy("day").agg(exact_sum("total").alias("day_total"))
+    shares = totals.join(day_sum, "day").withColumn(
+        "share", F.try_divide(F.col("total"), F.col("day_total")) * F.lit(100.0)
+    )
+    prev = previous_total(["dimension"], CALENDAR, total="share")
+    return shares.withColumn("prev_share", prev).select(
+        "day",
+        "dimension",
+        "total",
+        "share",
+        "prev_share",
+        (F.col("share") - F.col("prev_share")).alias("share_change"),
+    )

@@ -345,6 +345,22 @@ def restated_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.restated_rows(logged, current)
 
 
+def load_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their day spend rows load, per platform."""
+    return lateness.load_delay_profile(read_ad_spend(spark, tables_dir), ad_spend_spec())
+
+
+def log_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days a monitored table's log skipped inside its logged span."""
+    return log.log_coverage_gaps(read_audit_log(spark, tables_dir))
+
+
+def platform_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each platform's share of the day's spend and its change since the day before."""
+    totals = metrics.daily_totals(read_ad_spend(spark, tables_dir), ad_spend_spec())
+    return reports.share_shift(totals)
+
+
 # ------------------------------------------------------------- profiling
 
 
