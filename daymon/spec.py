@@ -80,7 +80,7 @@ COMPLETENESS_COLUMNS = (
 
 @dataclass(frozen=True)
 class MonitorSpec:
-    """What to monitor and how to judge it.
+    """What to monitor and how to assess it.
 
     ``allowed`` keeps dimension values by exact match; ``None`` keeps every
     non-null value.  ``lookback_days`` widens the gap check before the start

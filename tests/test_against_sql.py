@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals DuckDB running that SQL over the same tables."""
+"""Every job with DuckDB SQL stating its result equals DuckDB running that SQL over the same tables."""
 
 import os
 from pathlib import Path

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force pandas or their error bounds."""
+"""Jobs without DuckDB SQL, checked against brute-force pandas or their error bounds."""
 
 import math
 
