@@ -102,3 +102,9 @@ def day_at_utc(day: Column, days_after: int, hour: int) -> Column:
     """The instant ``days_after`` days after ``day`` at ``hour``:00 UTC."""
     seconds = (F.unix_date(day) + F.lit(days_after)).cast("long") * SECONDS_PER_DAY + hour * 3600
     return F.timestamp_seconds(seconds)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(SECONDS_PER_DAY)).cast("int"))

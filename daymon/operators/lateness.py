@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_day, check_range, day_at_utc, shift
+from ..functions.dates import as_day, check_range, day_at_utc, shift, utc_date
 from ..functions.measures import exact_parts, combine
 from ..functions.status import pct_change, round2, status_rule
 from ..spec import METRIC_COLUMNS, MonitorSpec
@@ -184,7 +184,7 @@ def load_delay_profile(
     this sizes the look-back and the rerun window.  One aggregation, partial
     inside each task.
     """
-    delay = F.datediff(F.to_date(F.col(loaded_col)), as_day(spec.date_col))
+    delay = F.datediff(utc_date(loaded_col), as_day(spec.date_col))
     late = F.col(loaded_col) > day_at_utc(as_day(spec.date_col), 1, run_hour_utc)
     return (
         df.where(allowed_filter(spec.dimension_col, spec))

@@ -30,7 +30,13 @@ def test_load_delay_profile(spark):
         (d("2025-01-01"), "other", 1.0, dt.datetime(2025, 3, 1, 1, 0)),
     ]
     df = spark.createDataFrame(rows, "spend_date date, platform string, cost double, loaded_at timestamp")
-    r = lateness.load_delay_profile(df, SPEC).collect()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # The delay is measured in UTC days whatever the session zone.
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        r = lateness.load_delay_profile(df, SPEC).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
     assert len(r) == 1
     assert (r[0]["rows"], r[0]["late_rows"], r[0]["within_1_day"], r[0]["within_7_days"], r[0]["over_30_days"],
             r[0]["max_delay_days"]) == (4, 3, 2, 1, 1, 59)
