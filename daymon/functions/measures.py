@@ -26,9 +26,16 @@ def _fits(d: Column, limit: float) -> Column:
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(limit))
 
 
-def exact_parts(value: Column, weight: Column | None = None) -> tuple[Column, Column]:
-    """Per-row (exact, rest) terms; ``weight`` multiplies each value exactly."""
+def exact_parts(value: Column, weight: Column | None = None, exact: bool = True) -> tuple[Column, Column]:
+    """Per-row (exact, rest) terms; ``weight`` multiplies each value exactly.
+
+    With ``exact=False`` every value goes to the double term: a plain,
+    cheaper floating-point sum whose last digits may depend on row order.
+    """
     d = value.cast("double")
+    if not exact:
+        rest = d if weight is None else d * weight.cast("double")
+        return F.lit(None).cast(EXACT_TYPE), rest
     if weight is None:
         fits = _fits(d, _LIMIT)
         exact = F.when(fits, d.cast(EXACT_TYPE))
@@ -50,9 +57,11 @@ def combine(exact_sum: Column, rest_sum: Column) -> Column:
     )
 
 
-def exact_sum(value: str | Column, weight: str | Column | None = None) -> Column:
+def exact_sum(value: str | Column, weight: str | Column | None = None, exact: bool = True) -> Column:
     """Aggregate: sum of ``value`` (nulls skipped, null if all null) as double."""
     v = F.col(value) if isinstance(value, str) else value
     w = F.col(weight) if isinstance(weight, str) else weight
-    exact, rest = exact_parts(v, w)
-    return combine(F.sum(exact), F.sum(rest))
+    e, rest = exact_parts(v, w, exact)
+    if not exact:
+        return F.sum(rest)
+    return combine(F.sum(e), F.sum(rest))

@@ -37,7 +37,7 @@ def late_rows_by_day(
         F.col(loaded_col).alias("loaded_at"),
     )
     late = F.col("loaded_at") > run_time_of("day", run_hour_utc)
-    exact, rest = exact_parts(F.when(late, F.col("measure")))
+    exact, rest = exact_parts(F.when(late, F.col("measure")), exact=spec.exact_sums)
     return (
         rows.groupBy("day", "dimension")
         .agg(
@@ -116,8 +116,8 @@ def report_as_of_load(
     seen = served.where(F.col("day").between(F.lit(s), F.lit(e))).where(
         F.col("loaded_at") <= run_time_of("day", run_hour_utc)
     )
-    cur_e, cur_r = exact_parts(F.when(F.col("current"), F.col("measure")))
-    prev_e, prev_r = exact_parts(F.when(~F.col("current"), F.col("measure")))
+    cur_e, cur_r = exact_parts(F.when(F.col("current"), F.col("measure")), exact=spec.exact_sums)
+    prev_e, prev_r = exact_parts(F.when(~F.col("current"), F.col("measure")), exact=spec.exact_sums)
     per_day = seen.groupBy("day", "dimension").agg(
         F.count_if(F.col("current")).alias("current_rows"),
         F.count_if(~F.col("current")).alias("prev_rows"),

@@ -51,7 +51,7 @@ def daily_totals(df: DataFrame, spec: MonitorSpec, start=None, end=None) -> Data
     if start is not None and end is not None:
         start, end = check_range(start, end)
     rows = source_rows(df, spec, start, end)
-    return rows.groupBy("day", "dimension").agg(exact_sum("measure").alias("total"))
+    return rows.groupBy("day", "dimension").agg(exact_sum("measure", exact=spec.exact_sums).alias("total"))
 
 
 def previous_total(keys, baseline: str = OBSERVED, total: str = "total") -> Column:
@@ -129,7 +129,7 @@ def keyed_changes(
         *extra,
         F.col(spec.measure_col).alias("measure"),
     )
-    aggs = [exact_sum("measure").alias("total")]
+    aggs = [exact_sum("measure", exact=spec.exact_sums).alias("total")]
     if with_rows:
         aggs.insert(0, F.count(F.lit(1)).alias("rows"))
     totals = rows.groupBy("day", *keys).agg(*aggs)

@@ -37,7 +37,7 @@ def _class(value, folded, spec: MonitorSpec):
 def value_profile(df: DataFrame, spec: MonitorSpec) -> DataFrame:
     """One row per distinct raw dimension value with its fold, class, rows and total."""
     per_value = df.groupBy(F.col(spec.dimension_col).alias("platform")).agg(
-        F.count(F.lit(1)).alias("rows"), exact_sum(spec.measure_col).alias("cost_total")
+        F.count(F.lit(1)).alias("rows"), exact_sum(spec.measure_col, exact=spec.exact_sums).alias("cost_total")
     )
     folded = fold_text(F.col("platform"))
     return per_value.withColumn("normalized", folded).select(
@@ -66,7 +66,7 @@ def presence_span(df: DataFrame, spec: MonitorSpec) -> DataFrame:
 def excluded_by_day(df: DataFrame, spec: MonitorSpec) -> DataFrame:
     """Per day: rows and spend the exact allow-list leaves out, and how many are variants."""
     excluded = df.where(excluded_filter(spec.dimension_col, spec))
-    exact, rest = exact_parts(F.col(spec.measure_col))
+    exact, rest = exact_parts(F.col(spec.measure_col), exact=spec.exact_sums)
     per_value = excluded.groupBy(as_day(spec.date_col).alias("day"), F.col(spec.dimension_col).alias("platform")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(exact).alias("e"), F.sum(rest).alias("r")
     )
@@ -119,8 +119,8 @@ def dedup_daily_totals(df: DataFrame, spec: MonitorSpec, ignore=("row_id", "load
     return groups.groupBy(
         as_day(spec.date_col).alias("day"), F.col(spec.dimension_col).alias("dimension")
     ).agg(
-        exact_sum(spec.measure_col, "copies").alias("total"),
-        exact_sum(spec.measure_col).alias("dedup_total"),
+        exact_sum(spec.measure_col, "copies", exact=spec.exact_sums).alias("total"),
+        exact_sum(spec.measure_col, exact=spec.exact_sums).alias("dedup_total"),
         F.sum(F.col("copies") - 1).alias("duplicate_rows"),
     )
 
@@ -153,7 +153,7 @@ def currency_mix(df: DataFrame, spec: MonitorSpec, currency_col: str = "currency
             F.col(spec.dimension_col).alias("dimension"),
             F.col(currency_col).alias("currency"),
         )
-        .agg(F.count(F.lit(1)).alias("rows"), exact_sum(spec.measure_col).alias("total"))
+        .agg(F.count(F.lit(1)).alias("rows"), exact_sum(spec.measure_col, exact=spec.exact_sums).alias("total"))
     )
 
 

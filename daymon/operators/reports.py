@@ -78,7 +78,7 @@ def top_movers(changes: DataFrame, spec: MonitorSpec, per_day: int = 3) -> DataF
     )
 
 
-def share_shift(totals: DataFrame) -> DataFrame:
+def share_shift(totals: DataFrame, exact: bool = True) -> DataFrame:
     """Each value's share of its day's total and the change since the day before.
 
     ``share`` is in percent of the day's sum over all values (null when that
@@ -86,7 +86,7 @@ def share_shift(totals: DataFrame) -> DataFrame:
     points from the same value's share on the calendar day before.  The day
     sums are one row per day, so the join and the window stay small.
     """
-    day_sum = totals.groupBy("day").agg(exact_sum("total").alias("day_total"))
+    day_sum = totals.groupBy("day").agg(exact_sum("total", exact=exact).alias("day_total"))
     shares = totals.join(day_sum, "day").withColumn(
         "share", F.try_divide(F.col("total"), F.col("day_total")) * F.lit(100.0)
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
+from ..functions.measures import exact_sum
 from ..operators import alerts, audit, baselines, completeness, lateness, log, metrics, profiling, reports, sketches
 from ..operators.metrics import CALENDAR, OBSERVED
 from ..sources import export_feed
@@ -457,7 +458,7 @@ def export_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         typed.where(F.col("platform").isNotNull())
         .groupBy("day", F.col("platform").alias("dimension"))
-        .agg(metrics.exact_sum("cost").alias("total"), F.count(F.lit(1)).alias("rows"))
+        .agg(exact_sum("cost").alias("total"), F.count(F.lit(1)).alias("rows"))
     )
 
 

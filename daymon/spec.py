@@ -86,7 +86,9 @@ class MonitorSpec:
     non-null value.  ``lookback_days`` widens the gap check before the start
     of a run.  A total below ``drop_ratio`` times the previous one is a drop,
     above ``spike_ratio`` times it a spike.  ``timezone`` decides which
-    calendar day is "yesterday" for a scheduled run.
+    calendar day is "yesterday" for a scheduled run.  ``exact_sums`` sums the
+    measure exactly in decimal (totals independent of partitioning, about
+    three times the aggregation CPU); ``False`` uses a plain double sum.
     """
 
     dataset: str
@@ -99,6 +101,7 @@ class MonitorSpec:
     drop_ratio: float = 0.05
     spike_ratio: float = 1.5
     timezone: str = "America/Sao_Paulo"
+    exact_sums: bool = True
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):

@@ -29,7 +29,7 @@ SUMMARY_COLUMNS = ("day", "dimension", "rows", "total")
 def running_summary(stream: DataFrame, spec: MonitorSpec) -> DataFrame:
     """Row count and total per (day, raw value), every row counted."""
     rows = source_rows(stream, spec, allowed_only=False)
-    exact, rest = exact_parts(F.col("measure"))
+    exact, rest = exact_parts(F.col("measure"), exact=spec.exact_sums)
     return rows.groupBy("day", "dimension").agg(
         F.count(F.lit(1)).alias("rows"), combine(F.sum(exact), F.sum(rest)).alias("total")
     )

@@ -63,7 +63,7 @@ def read_stream(spark: SparkSession, source_path: str, schema: StructType, max_f
 def running_totals(stream: DataFrame, spec: MonitorSpec) -> DataFrame:
     """Streaming aggregation of allowed rows into (day, dimension, total)."""
     rows = source_rows(stream, spec)
-    exact, rest = exact_parts(F.col("measure"))
+    exact, rest = exact_parts(F.col("measure"), exact=spec.exact_sums)
     return rows.groupBy("day", "dimension").agg(combine(F.sum(exact), F.sum(rest)).alias("total"))
 
 

@@ -100,3 +100,14 @@ def test_timestamp_date_column_is_truncated(spark):
     )
     got = metrics.metric_report(df, SPEC, D2, D2).collect()
     assert [(r["day"], r["total"], r["prev_total"]) for r in got] == [(D2, 5.0, 10.0)]
+
+
+def test_double_sums_when_exactness_is_off(spark):
+    from dataclasses import replace
+
+    rows = [(D1, "bing", v) for v in (0.1, 0.2, 0.3)]
+    spec = replace(SPEC, exact_sums=False)
+    out = metrics.daily_totals(frame(spark, rows).coalesce(1), spec).first()["total"]
+    assert abs(out - 0.6) < 1e-12
+    plan = metrics.daily_totals(frame(spark, rows), spec)._jdf.queryExecution().executedPlan().toString()
+    assert "decimal" not in plan
