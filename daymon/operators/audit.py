@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.dates import check_range, days_in, run_timestamp, shift, to_date, utc_instant
 from ..spec import LOG_COLUMNS, MonitorSpec

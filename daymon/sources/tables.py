@@ -7,12 +7,11 @@ missing column fails at plan time instead of in the middle of a run.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..spec import LOG_SCHEMA, MonitorSpec
+from .workspace import path_exists
 
 AD_SPEND_SCHEMA = T.StructType(
     [
@@ -68,17 +67,21 @@ SCHEMAS = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """``<tables_dir>/<name>.parquet`` when present, else ``<tables_dir>/<name>``."""
-    with_suffix = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.exists(with_suffix) or "://" in tables_dir:
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """``<tables_dir>/<name>.parquet`` when it exists, else ``<tables_dir>/<name>``.
+
+    Existence is checked through the Hadoop file system, so object stores and
+    distributed file systems work like local folders.
+    """
+    with_suffix = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if path_exists(spark, with_suffix):
         return with_suffix
-    return os.path.join(tables_dir, name)
+    return f"{tables_dir.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the folder with its declared schema."""
-    path = table_path(tables_dir, name)
+    path = table_path(spark, tables_dir, name)
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
