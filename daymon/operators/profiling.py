@@ -111,6 +111,28 @@ def duplicate_rows(df: DataFrame, id_col: str = "row_id", ignore=("row_id", "loa
     )
 
 
+def duplicate_members(df: DataFrame, id_col: str = "row_id", ignore=("row_id", "loaded_at")) -> DataFrame:
+    """Long form of ``duplicate_rows``: one row per id that belongs to a copy group.
+
+    Each row carries its group's least id and size.  Nothing is gathered into
+    an array, so a copy group holding a large share of the table stays spread
+    over many tasks: the group sizes come from a partial aggregation and are
+    joined back to the rows by the content columns.
+    """
+    cols = copy_columns(df, ignore)
+    sizes = (
+        df.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(id_col).alias("first_row_id"))
+        .where(F.col("copies") >= 2)
+    )
+    renamed = sizes.select(*[F.col(c).alias(f"__g_{c}") for c in cols], "copies", "first_row_id")
+    cond = None
+    for c in cols:
+        e = df[c].eqNullSafe(renamed[f"__g_{c}"])
+        cond = e if cond is None else cond & e
+    return df.join(renamed, cond, "inner").select("first_row_id", id_col, "copies", *cols)
+
+
 def dedup_daily_totals(df: DataFrame, spec: MonitorSpec, ignore=("row_id", "loaded_at")) -> DataFrame:
     """Daily totals counting every row beside totals counting each copy group once."""
     cols = copy_columns(df, ignore)

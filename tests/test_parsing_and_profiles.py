@@ -85,3 +85,17 @@ def test_value_profile_classes(spark):
                    "snapchat": ("other", 1), None: ("null", 1)}
     per_day = profiling.excluded_by_day(df, ad_spend_spec()).collect()
     assert [(r["excluded_rows"], r["variant_rows"], r["excluded_cost"]) for r in per_day] == [(4, 2, 4.0)]
+
+
+def test_duplicate_members_match_grouped_form(spark, sf001):
+    from daymon.sources.tables import read_ad_spend
+
+    df = read_ad_spend(spark, sf001)
+    grouped = {r["first_row_id"]: (r["copies"], list(r["row_ids"])) for r in profiling.duplicate_rows(df).collect()}
+    members = {}
+    for r in profiling.duplicate_members(df).collect():
+        members.setdefault(r["first_row_id"], []).append((r["row_id"], r["copies"]))
+    assert set(members) == set(grouped)
+    for first, rows in members.items():
+        copies, ids = grouped[first]
+        assert sorted(i for i, _ in rows) == ids and all(c == copies for _, c in rows)
