@@ -19,6 +19,17 @@ def broadcast_if_bounded(df: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(df) if row_bound <= BROADCAST_ROW_LIMIT else df
 
 
+def broadcast_if_counted_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a small derived side after counting it.
+
+    For a side computed from a small table (one row per logged day, say)
+    whose size the parameters do not fix: one cheap count proves the bound,
+    so the large side is never shuffled for a join that adaptive execution
+    would only turn into a broadcast after both shuffles had started.
+    """
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def allowed_filter(dimension: str | Column, spec: MonitorSpec) -> Column:
     """Exact-match allow-list; null never matches.  ``None`` keeps all non-null."""
     c = F.col(dimension) if isinstance(dimension, str) else dimension

@@ -16,7 +16,7 @@ from ..functions.dates import as_day, check_range, day_at_utc, shift, utc_date
 from ..functions.measures import exact_parts, combine
 from ..functions.status import pct_change, round2, status_rule
 from ..spec import METRIC_COLUMNS, MonitorSpec
-from ._common import allowed_filter
+from ._common import allowed_filter, broadcast_if_counted_small
 
 DEFAULT_RUN_HOUR_UTC = 12
 
@@ -65,7 +65,7 @@ def stale_log_days(df: DataFrame, spec: MonitorSpec, log: DataFrame, loaded_col:
     A row dated x can change the metric rows of x and x + 1, so each row is
     sent to those two days before the join with the (one row per day) log times.
     """
-    logged = logged_times(log, spec.dataset, spec.table_name)
+    logged = broadcast_if_counted_small(logged_times(log, spec.dataset, spec.table_name))
     rows = df.where(allowed_filter(spec.dimension_col, spec)).select(
         as_day(spec.date_col).alias("src_day"), F.col(loaded_col).alias("loaded_at")
     )
