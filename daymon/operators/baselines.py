@@ -17,10 +17,14 @@ from ..functions.dates import day_number
 from ..spec import MonitorSpec
 from .metrics import daily_totals
 
-SEASON_WEEKS = 4
-SCORE_THRESHOLD = 3.0
+SEASON_WEEKS = 8
+MIN_HISTORY = 4
+SCORE_THRESHOLD = 3.5
 INTERVAL_Z = 1.96
 RESIDUAL_DAYS = 56
+# Standard deviation of a normal distribution per unit of interquartile range.
+IQR_TO_SD = 1.349
+_QUANTILE_ACCURACY = 1000
 
 
 def _by_day(keys, lo: int, hi: int):
@@ -32,26 +36,29 @@ def seasonal_anomaly_scores(
 ) -> DataFrame:
     """Score each daily total against the same weekday of the previous weeks.
 
-    expected = mean of the same weekday over the last ``weeks`` weeks times
-    the ratio of the last 7 days' mean to the mean of the last 7*weeks days;
-    score = (total - expected) / standard deviation of those same-weekday
-    totals.  Days with fewer than two earlier same-weekday totals get no score.
+    The baseline is robust to the very outliers it should flag: expected =
+    median of the same weekday over the last ``weeks`` weeks, times the ratio
+    of the last 7 days' median to the median of the whole season; the spread
+    is the interquartile range of those same-weekday totals, scaled to a
+    standard deviation.  score = (total - expected) / spread; days with fewer
+    than ``MIN_HISTORY`` earlier same-weekday totals, or no spread, get none.
     """
     totals = daily_totals(df, spec).where(F.col("total").isNotNull())
     t = totals.withColumn("weekday", F.dayofweek("day"))
     same = _by_day(["dimension", "weekday"], -7 * weeks, -7)
     recent = _by_day(["dimension"], -7, -1)
     season = _by_day(["dimension"], -7 * weeks, -1)
+    q = F.percentile_approx("total", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     scored = (
-        t.withColumn("same_mean", F.avg("total").over(same))
-        .withColumn("same_sd", F.stddev_samp("total").over(same))
+        t.withColumn("same_q", q.over(same))
         .withColumn("same_n", F.count("total").over(same))
-        .withColumn("recent_mean", F.avg("total").over(recent))
-        .withColumn("season_mean", F.avg("total").over(season))
+        .withColumn("recent_median", F.percentile_approx("total", 0.5, _QUANTILE_ACCURACY).over(recent))
+        .withColumn("season_median", F.percentile_approx("total", 0.5, _QUANTILE_ACCURACY).over(season))
     )
-    trend = F.coalesce(F.try_divide(F.col("recent_mean"), F.col("season_mean")), F.lit(1.0))
-    expected = F.col("same_mean") * trend
-    score = F.when(F.col("same_n") >= 2, F.try_divide(F.col("total") - expected, F.col("same_sd")))
+    trend = F.coalesce(F.try_divide(F.col("recent_median"), F.col("season_median")), F.lit(1.0))
+    expected = F.col("same_q")[1] * trend
+    spread = (F.col("same_q")[2] - F.col("same_q")[0]) / F.lit(IQR_TO_SD)
+    score = F.when(F.col("same_n") >= MIN_HISTORY, F.try_divide(F.col("total") - expected, spread))
     return scored.select(
         "day",
         "dimension",
@@ -63,33 +70,37 @@ def seasonal_anomaly_scores(
 
 
 def forecast_next_day(
-    df: DataFrame, spec: MonitorSpec, z: float = INTERVAL_Z, residual_days: int = RESIDUAL_DAYS
+    df: DataFrame,
+    spec: MonitorSpec,
+    z: float = INTERVAL_Z,
+    residual_days: int = RESIDUAL_DAYS,
+    weeks: int = SEASON_WEEKS,
 ) -> DataFrame:
     """Forecast every day's total from the days before it, with an interval.
 
-    forecast(t) = total(t - 7) times the ratio of the mean over t-7..t-1 to
-    the mean over t-14..t-8 (a trended seasonal-naive forecast).  The interval
-    is forecast +/- z times the standard deviation of this forecast's errors
-    over the previous ``residual_days`` days.  Each value also gets a row for
-    the day after its last day, the next-day forecast proper.
+    forecast(t) = median of the same weekday over the previous ``weeks``
+    weeks, times the ratio of the last 7 days' median to the median of the
+    whole season (the same robust baseline the anomaly scores use).  The
+    interval is forecast +/- z times the standard deviation of this
+    forecast's errors over the previous ``residual_days`` days.  Each value
+    also gets a row for the day after its last day: the next-day forecast.
     """
     totals = daily_totals(df, spec).where(F.col("total").isNotNull())
     ahead = totals.groupBy("dimension").agg(F.date_add(F.max("day"), 1).alias("day")).select(
         "day", "dimension", F.lit(None).cast("double").alias("total")
     )
-    t = totals.select("day", "dimension", "total").unionByName(ahead)
-    week_ago = _by_day(["dimension"], -7, -7)
-    last_week = _by_day(["dimension"], -7, -1)
-    week_before = _by_day(["dimension"], -14, -8)
+    t = totals.select("day", "dimension", "total").unionByName(ahead).withColumn("weekday", F.dayofweek("day"))
+    median = F.percentile_approx("total", 0.5, _QUANTILE_ACCURACY)
     f = (
-        t.withColumn("base", F.max("total").over(week_ago))
-        .withColumn("recent", F.avg("total").over(last_week))
-        .withColumn("before", F.avg("total").over(week_before))
+        t.withColumn("same_median", median.over(_by_day(["dimension", "weekday"], -7 * weeks, -7)))
+        .withColumn("recent_median", median.over(_by_day(["dimension"], -7, -1)))
+        .withColumn("season_median", median.over(_by_day(["dimension"], -7 * weeks, -1)))
     )
-    trend = F.coalesce(F.try_divide(F.col("recent"), F.col("before")), F.lit(1.0))
-    f = f.withColumn("forecast", F.col("base") * trend).withColumn("error", F.col("total") - F.col("forecast"))
-    sd = F.stddev_samp("error").over(_by_day(["dimension"], -residual_days, -1))
-    f = f.withColumn("sd", sd)
+    trend = F.coalesce(F.try_divide(F.col("recent_median"), F.col("season_median")), F.lit(1.0))
+    f = f.withColumn("forecast", F.col("same_median") * trend).withColumn(
+        "error", F.col("total") - F.col("forecast")
+    )
+    f = f.withColumn("sd", F.stddev_samp("error").over(_by_day(["dimension"], -residual_days, -1)))
     lower = F.col("forecast") - F.lit(z) * F.col("sd")
     upper = F.col("forecast") + F.lit(z) * F.col("sd")
     return f.where(F.col("forecast").isNotNull()).select(

@@ -113,21 +113,27 @@ def test_multi_target_run_equals_per_target_backfills(spark, sf001):
     assert {r["dataset"] for r in got.select("dataset").distinct().collect()} == {"media_gold", "media_raw"}
 
 
+def _rank_quantile(values, q):
+    vals = sorted(values)
+    return vals[max(math.ceil(q * len(vals)), 1) - 1]
+
+
 def test_seasonal_scores_recomputed(spark, sf001, spend):
     a = allowed(spend)
     totals = a.groupby(["platform", "spend_date"])["cost"].sum(min_count=1).dropna()
-    got = jobs.seasonal_anomaly_scores(spark, sf001).toPandas()
-    row = got.dropna(subset=["score"]).iloc[len(got.dropna(subset=["score"])) // 2]
-    series = totals.loc[row["dimension"]]
-    day = pd.Timestamp(row["day"])
-    idx = pd.to_datetime(series.index)
-    s = pd.Series(series.values, index=idx)
-    same = s[[day - pd.Timedelta(days=7 * k) for k in range(1, 5) if day - pd.Timedelta(days=7 * k) in s.index]]
-    recent = s[(s.index >= day - pd.Timedelta(days=7)) & (s.index < day)].mean()
-    season = s[(s.index >= day - pd.Timedelta(days=28)) & (s.index < day)].mean()
-    expected = same.mean() * (recent / season)
-    assert abs(row["expected"] - expected) <= 1e-6 * max(1.0, abs(expected))
-    assert abs(row["score"] - (row["total"] - expected) / same.std(ddof=1)) <= 1e-6 * max(1.0, abs(row["score"]))
+    got = jobs.seasonal_anomaly_scores(spark, sf001).toPandas().dropna(subset=["score"])
+    for _, row in got.iloc[:: max(len(got) // 25, 1)].iterrows():
+        s = totals.loc[row["dimension"]]
+        s = pd.Series(s.values, index=pd.to_datetime(s.index))
+        day = pd.Timestamp(row["day"])
+        same = [s[day - pd.Timedelta(days=7 * k)] for k in range(1, 9) if day - pd.Timedelta(days=7 * k) in s.index]
+        recent = s[(s.index >= day - pd.Timedelta(days=7)) & (s.index < day)].values
+        season = s[(s.index >= day - pd.Timedelta(days=56)) & (s.index < day)].values
+        trend = _rank_quantile(recent, 0.5) / _rank_quantile(season, 0.5)
+        expected = _rank_quantile(same, 0.5) * trend
+        spread = (_rank_quantile(same, 0.75) - _rank_quantile(same, 0.25)) / 1.349
+        assert abs(row["expected"] - expected) <= 1e-6 * max(1.0, abs(expected))
+        assert abs(row["score"] - (row["total"] - expected) / spread) <= 1e-6 * max(1.0, abs(row["score"]))
 
 
 def test_forecast_has_next_day_per_platform(spark, sf001, spend):
