@@ -1,4 +1,4 @@
-"""Run the monitor as a scheduled job: ``spark-submit -m daymon run ...``.
+"""Run the monitor as a scheduled job: ``python -m daymon run ...``.
 
 Examples::
 
