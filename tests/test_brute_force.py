@@ -146,3 +146,19 @@ def test_forecast_has_next_day_per_platform(spark, sf001, spend):
         assert len(rows) <= 1
     ok = got.dropna(subset=["lower", "upper"])
     assert (ok["lower"] <= ok["forecast"]).all() and (ok["forecast"] <= ok["upper"]).all()
+
+
+def test_forecast_recomputed(spark, sf001, spend):
+    a = allowed(spend)
+    totals = a.groupby(["platform", "spend_date"])["cost"].sum(min_count=1).dropna()
+    got = jobs.spend_forecast_next_day(spark, sf001).toPandas()
+    for _, row in got.iloc[:: max(len(got) // 25, 1)].iterrows():
+        s = totals.loc[row["dimension"]]
+        s = pd.Series(s.values, index=pd.to_datetime(s.index))
+        day = pd.Timestamp(row["day"])
+        same = [s[day - pd.Timedelta(days=7 * k)] for k in range(1, 9) if day - pd.Timedelta(days=7 * k) in s.index]
+        recent = s[(s.index >= day - pd.Timedelta(days=7)) & (s.index < day)].values
+        season = s[(s.index >= day - pd.Timedelta(days=56)) & (s.index < day)].values
+        trend = _rank_quantile(recent, 0.5) / _rank_quantile(season, 0.5) if len(recent) else 1.0
+        expected = _rank_quantile(same, 0.5) * trend
+        assert abs(row["forecast"] - expected) <= 1e-6 * max(1.0, abs(expected))
