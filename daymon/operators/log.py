@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import datetime as dt
+
+from ..functions.dates import to_date
 from ..functions.status import is_violation
 from ..sources.workspace import path_exists
 from ..spec import INCOMPLETE, LOG_COLUMNS, LOG_KEY, LOG_SCHEMA
@@ -52,9 +55,20 @@ def _with_partition(df: DataFrame) -> DataFrame:
     return df.select(*LOG_COLUMNS).withColumn(PARTITION_COL, F.date_format("day", "yyyy-MM"))
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The stored log with its declared schema and column order."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+def read_log(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """The stored log with its declared schema and column order.
+
+    With ``start``/``end`` only the month partitions of that day range are
+    listed and read, and rows are limited to the range.
+    """
+    df = spark.read.schema(STORED_SCHEMA).parquet(path)
+    if start is not None or end is not None:
+        lo = to_date(start if start is not None else end)
+        hi = to_date(end if end is not None else start)
+        days = (lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1))
+        months = sorted({f"{d.year:04d}-{d.month:02d}" for d in days})
+        df = df.where(F.col(PARTITION_COL).isin(months)).where(F.col("day").between(F.lit(lo), F.lit(hi)))
+    return df.select(*LOG_COLUMNS)
 
 
 def write_log(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -57,7 +57,7 @@ def _finish(spark, updates, log_path, gates_on, include_gaps, fail) -> RunResult
     # the caller all see the same rows, even after the log files are replaced.
     updates = updates.select(*LOG_COLUMNS).checkpoint()
     stored = upsert_log(spark, updates, log_path, checkpointed=True)
-    gates = [_gate(stored, spec, day, include_gaps) for spec, day in gates_on]
+    gates = [_gate(read_log(spark, log_path, day, day), spec, day, include_gaps) for spec, day in gates_on]
     result = RunResult(updates=updates, log=stored, gates=gates)
     if fail:
         result.raise_for_status()
@@ -156,7 +156,7 @@ def resume_backfill(
     s, e = check_range(start, end)
     ts = run_timestamp(run_ts)
     if path_exists(spark, log_path):
-        done = days_written_by_run(read_log(spark, log_path), spec, s, e, ts)
+        done = days_written_by_run(read_log(spark, log_path, s, e), spec, s, e, ts)
         cal = spark.range(days_in(s, e)).select(F.date_add(F.lit(s), F.col("id").cast("int")).alias("day"))
         remaining = cal.join(broadcast_if_bounded(done, days_in(s, e)), "day", "left_anti")
         updates = audit_rows_for_days(source, spec, remaining, s, e, ts, keep_empty_days)
