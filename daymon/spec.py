@@ -7,7 +7,7 @@ the checks apply; every operator in the package takes one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -102,7 +102,6 @@ class MonitorSpec:
     spike_ratio: float = 1.5
     timezone: str = "America/Sao_Paulo"
     exact_sums: bool = True
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):
         if self.lookback_days < 0:
@@ -110,9 +109,6 @@ class MonitorSpec:
         if self.allowed is not None and not isinstance(self.allowed, tuple):
             object.__setattr__(self, "allowed", tuple(self.allowed))
 
-    def with_ratios(self, drop_ratio: float, spike_ratio: float) -> "MonitorSpec":
-        return replace(self, drop_ratio=drop_ratio, spike_ratio=spike_ratio)
-
 
 def ad_spend_spec(dataset: str = "media_gold", table_name: str = "ad_spend") -> MonitorSpec:
     """Settings of the paid-media spend monitor over the consolidated table."""

@@ -179,3 +179,13 @@ def test_scheduled_run_uses_local_yesterday(spark, tmp_dir):
                              dt.datetime(2025, 5, 21, 2, 30, 0, 700000, tzinfo=dt.timezone.utc), fail=False)
     got = res.updates.select("day", F.date_format("created_at", "yyyy-MM-dd HH:mm:ss.SSS").alias("ts")).collect()
     assert [(r["day"], r["ts"]) for r in got] == [(d("2025-05-19"), "2025-05-21 02:30:00.000")]
+
+
+def test_create_empty_log_then_upsert(spark, tmp_dir):
+    from daymon.operators.log import create_log
+
+    path = os.path.join(tmp_dir, "empty")
+    create_log(spark, path)
+    assert read_log(spark, path).count() == 0
+    ts = dt.datetime(2025, 1, 9)
+    assert upsert_log(spark, log_rows(spark, [(d("2025-01-03"), "bing", 1.0, ts)]), path).count() == 1
