@@ -21,40 +21,28 @@ def status_counts_by_ratio(
 ) -> DataFrame:
     """How many rows each status gets under every pair of ratios.
 
-    All pairs are counted in a single aggregation pass over ``changes``
-    (rows with total and prev_total); the grid is unfolded into rows with
-    an inline array afterwards, so nothing is joined or rescanned per pair.
+    ``changes`` holds one row per day and value (total, prev_total), so it is
+    small; each row is paired with every ratio pair through an inline array
+    (no join), labelled, and counted in one aggregation keyed by the pair.
     """
-    aggs = [F.count(F.lit(1)).alias("rows_checked")]
-    pairs = [(d, s) for d in drop_ratios for s in spike_ratios]
-    for i, (d, s) in enumerate(pairs):
-        st = status_rule("total", "prev_total", d, s)
-        for label in (ZERO, NEGATIVE, DROP, SPIKE, OK):
-            aggs.append(F.count_if(st == label).alias(f"c{i}_{label}"))
-    counted = changes.agg(*aggs)
     grid = F.array(
         *[
-            F.struct(
-                F.lit(float(d)).alias("drop_ratio"),
-                F.lit(float(s)).alias("spike_ratio"),
-                F.col(f"c{i}_{ZERO}").alias("zero_count"),
-                F.col(f"c{i}_{NEGATIVE}").alias("negative_count"),
-                F.col(f"c{i}_{DROP}").alias("drop_count"),
-                F.col(f"c{i}_{SPIKE}").alias("spike_count"),
-                F.col(f"c{i}_{OK}").alias("ok_count"),
-            )
-            for i, (d, s) in enumerate(pairs)
+            F.struct(F.lit(float(d)).alias("drop_ratio"), F.lit(float(sp)).alias("spike_ratio"))
+            for d in drop_ratios
+            for sp in spike_ratios
         ]
     )
-    return counted.select("rows_checked", F.inline(grid)).select(
-        "drop_ratio",
-        "spike_ratio",
-        "rows_checked",
-        "zero_count",
-        "negative_count",
-        "drop_count",
-        "spike_count",
-        "ok_count",
+    paired = changes.select("total", "prev_total", F.inline(grid))
+    status = status_rule(F.col("total"), F.col("prev_total"), F.col("drop_ratio"), F.col("spike_ratio"))
+    labelled = paired.withColumn("status", status)
+    counts = {label: F.count_if(F.col("status") == label) for label in (ZERO, NEGATIVE, DROP, SPIKE, OK)}
+    return labelled.groupBy("drop_ratio", "spike_ratio").agg(
+        F.count(F.lit(1)).alias("rows_checked"),
+        counts[ZERO].alias("zero_count"),
+        counts[NEGATIVE].alias("negative_count"),
+        counts[DROP].alias("drop_count"),
+        counts[SPIKE].alias("spike_count"),
+        counts[OK].alias("ok_count"),
     )
 
 
