@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import as_day
 from ..functions.status import is_violation
 from ..spec import INCOMPLETE, LOG_COLUMNS
 from .log import violation_rows
@@ -126,3 +127,31 @@ def violation_streaks(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("days"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("day_statuses")))).alias("statuses"),
     ).drop("island")
+
+
+def monitor_freshness(targets: list, log: DataFrame) -> DataFrame:
+    """Per monitored table: the latest day of its source, of its log, and the lag.
+
+    ``targets`` is a list of (source DataFrame, MonitorSpec), one per monitor
+    (configuration, so a handful).  Each source is reduced to its latest day
+    by a single partial aggregate; the log to its latest day per table.  A
+    positive ``lag_days`` means the monitor has not yet audited the newest
+    source day.
+    """
+    parts = [
+        src.agg(F.max(as_day(spec.date_col)).alias("source_last_day")).select(
+            F.lit(spec.dataset).alias("dataset"), F.lit(spec.table_name).alias("table_name"), "source_last_day"
+        )
+        for src, spec in targets
+    ]
+    sources = parts[0]
+    for p in parts[1:]:
+        sources = sources.unionByName(p)
+    logged = log.groupBy("dataset", "table_name").agg(F.max("day").alias("log_last_day"))
+    return sources.join(logged, ["dataset", "table_name"], "left").select(
+        "dataset",
+        "table_name",
+        "source_last_day",
+        "log_last_day",
+        F.datediff("source_last_day", "log_last_day").alias("lag_days"),
+    )

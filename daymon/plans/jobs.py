@@ -317,6 +317,15 @@ def violation_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.violation_streaks(read_audit_log(spark, tables_dir))
 
 
+def monitor_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per active target: latest source day, latest logged day, and the lag."""
+    sources = monitored_sources(spark, tables_dir)
+    specs = [spec_from_target(t) for t in load_targets(read_monitor_targets(spark, tables_dir))]
+    return alerts.monitor_freshness(
+        [(sources[(sp.dataset, sp.table_name)], sp) for sp in specs], read_audit_log(spark, tables_dir)
+    )
+
+
 # -------------------------------------------------------------- lateness
 
 

@@ -50,3 +50,16 @@ def test_share_shift(spark):
            for r in reports.share_shift(totals).collect()}
     assert got[(d("2025-01-02"), "a")] == (50.0, 25.0, 25.0)
     assert got[(d("2025-01-01"), "b")] == (75.0, None, None)
+
+
+def test_monitor_freshness(spark):
+    from daymon.operators import alerts
+
+    src = spark.createDataFrame([(d("2025-01-05"), "bing", 1.0)], "spend_date date, platform string, cost double")
+    ts = dt.datetime(2025, 1, 9)
+    logged = spark.createDataFrame([(d("2025-01-03"), "ds", "tbl", "bing", 1.0, None, None, "OK", 0, "OK", [], ts)],
+                                   LOG_SCHEMA)
+    other = MonitorSpec("ds", "never_logged", "spend_date", "platform", "cost")
+    rows = {r["table_name"]: tuple(r) for r in alerts.monitor_freshness([(src, SPEC), (src, other)], logged).collect()}
+    assert rows["tbl"] == ("ds", "tbl", d("2025-01-05"), d("2025-01-03"), 2)
+    assert rows["never_logged"] == ("ds", "never_logged", d("2025-01-05"), None, None)
