@@ -35,3 +35,28 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     cols, expected = sql_rows(duck(odd), (SQL_DIR / f"{name}.sql").read_text())
     assert df.columns == cols
     assert rows_of(df) == expected
+
+
+ZONE_SENSITIVE = [
+    "daily_audit",
+    "late_rows_by_day",
+    "late_data_rerun_days",
+    "metric_report_as_of_load",
+    "export_ingest",
+    "export_daily_totals",
+    "load_delay_profile",
+    "scheduled_daily_run",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_job_ignores_session_time_zone(spark, sf001, con_sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = getattr(jobs, name)(spark, sf001)
+        got = rows_of(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    _, expected = sql_rows(con_sf001, (SQL_DIR / f"{name}.sql").read_text())
+    assert got == expected
