@@ -109,8 +109,8 @@ def upsert_table(
     values = [r[0] for r in upd.select(partition_col).distinct().collect()]
     if not values:
         return
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    current = reader.parquet(path).select(*columns).where(F.col(partition_col).isin(values))
+    # An explicit schema also reads a table that so far holds no files.
+    current = spark.read.schema(schema if schema is not None else upd.schema).parquet(path).select(*columns).where(F.col(partition_col).isin(values))
     merged = anti_join_keys(current, upd, keys).unionByName(upd).checkpoint()
     (
         merged.select(*columns)

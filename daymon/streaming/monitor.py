@@ -21,7 +21,7 @@ from ..operators.audit import audit_rows_for_days
 from ..operators.log import upsert_log
 from ..operators.metrics import source_rows
 from ..spec import MonitorSpec
-from .totals import upsert_by_month
+from .totals import stored_schema, upsert_by_month
 
 SUMMARY_COLUMNS = ("day", "dimension", "rows", "total")
 
@@ -64,7 +64,7 @@ def refresh_days(
         hi = min(hi, to_date(end))
     if lo > hi:
         return
-    summary = spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
+    summary = spark.read.schema(stored_schema(SUMMARY_COLUMNS)).parquet(summary_path).select(*SUMMARY_COLUMNS)
     changed = spark.createDataFrame([(d,) for d in changed_days], "day date")
     affected = changed.select(
         F.explode(F.sequence(F.col("day"), F.date_add("day", lookback))).alias("day")

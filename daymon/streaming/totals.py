@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from ..functions.measures import combine, exact_parts
@@ -32,7 +33,14 @@ MONTH_COL = "month"
 def upsert_by_month(batch: DataFrame, path: str, keys, columns) -> None:
     """Upsert ``batch`` into a month-partitioned table at ``path``."""
     with_month = batch.select(*columns).withColumn(MONTH_COL, F.date_format("day", "yyyy-MM"))
-    upsert_table(batch.sparkSession, with_month, path, keys, (*columns, MONTH_COL), MONTH_COL)
+    upsert_table(batch.sparkSession, with_month, path, keys, (*columns, MONTH_COL), MONTH_COL, with_month.schema)
+
+
+def stored_schema(columns) -> T.StructType:
+    """Schema of a month-partitioned totals table with the given columns."""
+    types = {"day": T.DateType(), "dimension": T.StringType(), "total": T.DoubleType(), "rows": T.LongType()}
+    fields = [T.StructField(c, types[c]) for c in columns]
+    return T.StructType(fields + [T.StructField(MONTH_COL, T.StringType())])
 
 
 def _start(
@@ -92,7 +100,8 @@ def start_export_totals(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
-) -> StreamingQuery:
+    relanding_horizon: str | None = None,
+) -> "StreamPair":
     """Keep export daily totals and the quarantine current over the raw feed.
 
     Lines are deduplicated on (export_file, line_no) across batches; the
@@ -100,8 +109,15 @@ def start_export_totals(
     never reaches either sink twice.  Each batch writes its rejected lines to
     its own quarantine partition and upserts the totals it changed.  Returns
     a handle on both queries.
+
+    ``relanding_horizon`` (for example ``"30 days"``) bounds that state: a
+    watermark on ``received_at`` lets a line's key expire once no copy can
+    arrive any more.  Use it only when relandings are known to arrive within
+    the horizon; without it every key is kept and counting is exact.
     """
-    lines = classify_lines(stream)
+    if relanding_horizon is not None:
+        stream = stream.withWatermark("received_at", relanding_horizon)
+    lines = classify_lines(stream, within_watermark=relanding_horizon is not None)
     valid = lines.where(F.col("load_status") == VALID).where(F.col("platform").isNotNull())
     exact, rest = exact_parts(F.col("cost"))
     totals = valid.groupBy("day", F.col("platform").alias("dimension")).agg(
@@ -155,8 +171,22 @@ class StreamPair:
 
 
 def read_totals(spark: SparkSession, out_path: str, columns=TOTAL_COLUMNS) -> DataFrame:
-    return spark.read.parquet(out_path).select(*columns)
+    return spark.read.schema(stored_schema(columns)).parquet(out_path).select(*columns)
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("export_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("event_time", T.StringType()),
+        T.StructField("cost_text", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select(*LINE_KEY, "event_time", "cost_text", "reason")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
+        *LINE_KEY, "event_time", "cost_text", "reason"
+    )
