@@ -201,8 +201,10 @@ def scheduled_daily_run(
     The rows are upserted into the stored log at ``log_path`` (a new log in
     the shared folder by default) and the report day is gated after the write.
     """
-    target = load_targets(read_monitor_targets(spark, tables_dir), active_only=False, target_id=target_id)[0]
-    spec = spec_from_target(target)
+    found = load_targets(read_monitor_targets(spark, tables_dir), active_only=False, target_id=target_id)
+    if not found:
+        raise ValueError(f"no monitor target {target_id}")
+    spec = spec_from_target(found[0])
     source = monitored_sources(spark, tables_dir)[(spec.dataset, spec.table_name)]
     path = log_path or os.path.join(new_run_dir(spark, "scheduled"), "audit_log")
     result = runs.scheduled_run(spark, source, spec, path, run_instant, fail=False)

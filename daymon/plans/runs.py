@@ -210,6 +210,8 @@ def run_targets(
     update rows of all targets are unioned, upserted once, then each target
     is gated on ``end``.
     """
+    if not specs:
+        raise ValueError("no monitor targets to run")
     s, e = check_range(start, end)
     ts = run_timestamp(run_ts)
     parts = [audit_rows(sources[(sp.dataset, sp.table_name)], sp, s, e, ts, keep_empty_days) for sp in specs]

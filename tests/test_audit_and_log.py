@@ -189,3 +189,8 @@ def test_create_empty_log_then_upsert(spark, tmp_dir):
     assert read_log(spark, path).count() == 0
     ts = dt.datetime(2025, 1, 9)
     assert upsert_log(spark, log_rows(spark, [(d("2025-01-03"), "bing", 1.0, ts)]), path).count() == 1
+
+
+def test_run_targets_needs_targets(spark, tmp_dir):
+    with pytest.raises(ValueError):
+        runs.run_targets(spark, {}, [], os.path.join(tmp_dir, "none"), d("2025-01-01"), d("2025-01-02"), TS)
