@@ -15,7 +15,7 @@ from ..functions.dates import as_day
 from ..functions.measures import exact_parts, combine, exact_sum
 from ..functions.text import fold_text
 from ..spec import MonitorSpec
-from ._common import allowed_filter, excluded_filter
+from ._common import allowed_filter, broadcast_if_counted_small, excluded_filter
 from .metrics import daily_totals
 
 ALLOWED = "allowed"
@@ -117,7 +117,10 @@ def duplicate_members(df: DataFrame, id_col: str = "row_id", ignore=("row_id", "
     Each row carries its group's least id and size.  Nothing is gathered into
     an array, so a copy group holding a large share of the table stays spread
     over many tasks: the group sizes come from a partial aggregation and are
-    joined back to the rows by the content columns.
+    joined back to the rows by the content columns.  When a count shows the
+    copy groups are few they are broadcast, so the rows are never shuffled
+    for the join; otherwise adaptive execution's skew-join handling splits
+    the partition of a hot group.
     """
     cols = copy_columns(df, ignore)
     sizes = (
@@ -125,7 +128,9 @@ def duplicate_members(df: DataFrame, id_col: str = "row_id", ignore=("row_id", "
         .agg(F.count(F.lit(1)).alias("copies"), F.min(id_col).alias("first_row_id"))
         .where(F.col("copies") >= 2)
     )
-    renamed = sizes.select(*[F.col(c).alias(f"__g_{c}") for c in cols], "copies", "first_row_id")
+    renamed = broadcast_if_counted_small(
+        sizes.select(*[F.col(c).alias(f"__g_{c}") for c in cols], "copies", "first_row_id")
+    )
     cond = None
     for c in cols:
         e = df[c].eqNullSafe(renamed[f"__g_{c}"])
