@@ -31,6 +31,13 @@ def test_event_time_forms(spark):
         "2024-01-01T24:00:00Z": None,
         "2024-01-01T10:00:00.12Z": None,
         "2024/01/01": None,
+        "2024-01-01T01:00:00+05:30": d("2023-12-31"),
+        "2024-01-01T23:30:00-05:00": d("2024-01-02"),
+        "2024-01-01T02:59:59-00:00": d("2023-12-31"),
+        "2024-01-01T03:00:00Z": d("2024-01-01"),
+        "2024-02-29 12:00:00": d("2024-02-29"),
+        "29/02/2023 12:00": None,
+        "01/01/2024 24:00": None,
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
     got = {r["t"]: r["day"] for r in df.select("t", parse_event_day("t").alias("day")).collect()}
