@@ -68,3 +68,48 @@ def test_upsert_twice_equals_once(spark, rows):
     twice = sorted(map(tuple, upsert_log(spark, updates, path).collect()), key=str)
     assert once == twice
     assert sorted(map(tuple, read_log(spark, path).collect()), key=str) == once
+
+
+@SETTINGS
+@given(
+    values=st.lists(
+        st.one_of(st.none(), st.integers(min_value=-10**9, max_value=10**9).map(lambda c: c / 100)), max_size=40
+    ),
+    parts=st.integers(min_value=1, max_value=5),
+)
+def test_exact_sum_equals_decimal_sum(spark, values, parts):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from daymon.functions.measures import exact_sum
+
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(parts)
+    got = df.agg(exact_sum("v").alias("t")).first()["t"]
+    present = [v for v in values if v is not None]
+    expected = float(sum(Decimal(repr(v)) for v in present)) if present else None
+    assert got == expected
+    assert df.agg(F.count("v")).first()[0] == len(present)
+
+
+amount_text = st.one_of(
+    st.from_regex(r"\A-?[0-9]{1,6}(\.[0-9]{1,4})?([eE][+-]?[0-9]{1,2})?\Z", fullmatch=True),
+    st.text(alphabet=" 0123456789.,-eER$nNaA/d", max_size=10),
+)
+
+
+@SETTINGS
+@given(texts=st.lists(amount_text, min_size=1, max_size=30))
+def test_amount_parser_matches_python(spark, texts):
+    import re
+
+    from daymon.functions.text import parse_amount
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["v"] for r in df.select(parse_amount("t").alias("v")).collect()]
+    grammar = re.compile(r"-?\d+(\.\d+)?([eE][+-]?\d+)?")
+    expected = []
+    for t in texts:
+        s = t.strip()
+        expected.append(float(s) if grammar.fullmatch(s) else None)
+    assert got == expected
