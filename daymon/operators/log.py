@@ -121,19 +121,23 @@ def upsert_table(
     )
 
 
-def upsert_log(spark: SparkSession, updates: DataFrame, path: str, checkpointed: bool = False) -> DataFrame:
+def upsert_log(
+    spark: SparkSession, updates: DataFrame, path: str, checkpointed: bool = False, keys_unique: bool = False
+) -> DataFrame:
     """Merge ``updates`` into the stored log at ``path`` and return the log.
 
     Creates the log when it does not exist and rejects updates that repeat a
     key.  Matched rows are replaced, every other row (other days, tables and
     platforms) is left as it is, and applying the same updates again leaves
     the stored rows unchanged.  Pass ``checkpointed=True`` when ``updates`` is
-    already a checkpointed frame.  One writer at a time.
+    already a checkpointed frame, and ``keys_unique=True`` when the caller
+    built it with unique keys (audit rows are), to skip the check.  One
+    writer at a time.
     """
     upd = _with_partition(updates)
     if not checkpointed:
         upd = upd.checkpoint()
-    if duplicate_keys(upd).limit(1).count() > 0:
+    if not keys_unique and duplicate_keys(upd).limit(1).count() > 0:
         raise DuplicateKeyError("updates repeat a log key")
     upsert_table(spark, upd, path, LOG_KEY, STORED_COLUMNS, PARTITION_COL, STORED_SCHEMA, checkpointed=True)
     return read_log(spark, path)

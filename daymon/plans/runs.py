@@ -52,11 +52,13 @@ def _gate(stored: DataFrame, spec: MonitorSpec, day: dt.date, include_gaps: bool
     return summary
 
 
-def _finish(spark, updates, log_path, gates_on, include_gaps, fail) -> RunResult:
+def _finish(spark, updates, log_path, gates_on, include_gaps, fail, keys_unique: bool = True) -> RunResult:
     # Computed once into the shared checkpoint folder: the write, the gate and
     # the caller all see the same rows, even after the log files are replaced.
     updates = updates.select(*LOG_COLUMNS).checkpoint()
-    stored = upsert_log(spark, updates, log_path, checkpointed=True)
+    # One monitor's audit rows hold one row per (day, value); several monitors
+    # naming the same table could collide, so their union is checked.
+    stored = upsert_log(spark, updates, log_path, checkpointed=True, keys_unique=keys_unique)
     gates = [_gate(read_log(spark, log_path, day, day), spec, day, include_gaps) for spec, day in gates_on]
     result = RunResult(updates=updates, log=stored, gates=gates)
     if fail:
@@ -188,7 +190,7 @@ def reconcile_late_data(
         return RunResult(updates=empty, log=stored)
     updates = audit_rows_for_days(source, spec, stale, span["lo"], span["hi"], ts, keep_empty_days)
     updates = updates.select(*LOG_COLUMNS).checkpoint()
-    stored = upsert_log(spark, updates, log_path, checkpointed=True)
+    stored = upsert_log(spark, updates, log_path, checkpointed=True, keys_unique=True)
     return RunResult(updates=updates, log=stored)
 
 
@@ -218,4 +220,4 @@ def run_targets(
     updates = parts[0]
     for p in parts[1:]:
         updates = updates.unionByName(p)
-    return _finish(spark, updates, log_path, [(sp, e) for sp in specs], include_gaps, fail)
+    return _finish(spark, updates, log_path, [(sp, e) for sp in specs], include_gaps, fail, keys_unique=False)

@@ -90,18 +90,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated daily spend table (one row per loaded spend record)."""
     return read_table(spark, tables_dir, "ad_spend")
 
 
 def read_spend_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw platform export feed, as text lines."""
     return read_table(spark, tables_dir, "spend_export")
 
 
 def read_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An audit log kept as a plain table (read-only input)."""
     return read_table(spark, tables_dir, "audit_log")
 
 
 def read_monitor_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitor's settings: one row per monitored table."""
     return read_table(spark, tables_dir, "monitor_targets")
 
 
