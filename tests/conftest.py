@@ -58,9 +58,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else v
+        return "nan" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
