@@ -194,3 +194,13 @@ def test_create_empty_log_then_upsert(spark, tmp_dir):
 def test_run_targets_needs_targets(spark, tmp_dir):
     with pytest.raises(ValueError):
         runs.run_targets(spark, {}, [], os.path.join(tmp_dir, "none"), d("2025-01-01"), d("2025-01-02"), TS)
+
+
+def test_audit_rows_exposed_as_global_view(spark):
+    from daymon.operators.log import expose_as_view
+
+    rows = audit.backfill_audit(source(spark), SPEC, d("2025-01-02"), d("2025-01-04"), TS)
+    expose_as_view(rows, "daymon_audit_rows_test")
+    n = spark.sql("SELECT COUNT(*) AS n FROM global_temp.daymon_audit_rows_test").first()["n"]
+    assert n == rows.count() == 2
+    spark.catalog.dropGlobalTempView("daymon_audit_rows_test")
