@@ -40,13 +40,13 @@ NOTICES = (
     ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright to the public domain under CC0 1.0."),
 )
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
-TERM = r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"
+BETWEEN_TERMS = r"[^\p{L}\p{N}]+"
 #: Least cosine between a passage and the notice it is taken for.
 ALIKE = 0.75
 
 
 def _terms(notice: str) -> Counter:
-    return Counter(re.findall(r"\w+(?:[-.]\w+)*", notice.lower()))
+    return Counter(re.findall(r"[^\W_]+", notice.lower()))
 
 
 def notice_weights(notices: tuple[tuple[str, str], ...]) -> tuple[list[tuple[int, str, float]], dict[str, float], float]:
@@ -66,7 +66,8 @@ def telling_terms(weights: list[tuple[int, str, float]], alike: float) -> list[s
     telling = set()
     for notice in {n for n, _, _ in weights}:
         rest = 1.0
-        for weight, term in sorted(((w, t) for n, t, w in weights if n == notice), reverse=True):
+        # Any choice of terms will do; long and heavy ones are rare elsewhere.
+        for _, weight, term in sorted(((len(t) > 3, w, t) for n, t, w in weights if n == notice), reverse=True):
             if math.sqrt(max(rest, 0.0)) < alike:
                 break
             telling.add(term)
@@ -78,12 +79,15 @@ def stated_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOT
     """(path, licence, score) of files that state a licence: that of the closest notice in any line or paragraph."""
     spark = files.sparkSession
     weights, idf, unknown = notice_weights(notices)
-    telling = F.lit(r"(?i)(?<![\p{L}\p{N}])(" + "|".join(map(re.escape, telling_terms(weights, alike))) + r")(?![\p{L}\p{N}])")
+    telling = telling_terms(weights, alike)
+    terms = lambda text: F.split(F.lower(text), BETWEEN_TERMS)
+    worth_a_look = lambda text: F.exists(terms(text), lambda term: term.isin(telling))
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: p.contains("\n"))
     passages = (
-        files.filter(F.regexp_like("text", telling))
-        .select("path", F.posexplode(F.filter(F.concat(F.split("text", "\n"), paragraphs), lambda p: F.regexp_like(p, telling))).alias("at", "passage"))
-        .select("path", "at", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))).alias("term"))
+        files.filter(worth_a_look(F.col("text")))
+        .select("path", F.posexplode(F.filter(F.concat(F.split("text", "\n"), paragraphs), worth_a_look)).alias("at", "passage"))
+        .select("path", "at", F.explode(terms(F.col("passage"))).alias("term"))
+        .filter("term != ''")
         .groupBy("path", "at", "term").agg(F.count("*").alias("times"))
     )
     # The notices are a parameter; their terms are few.

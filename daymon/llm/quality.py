@@ -30,8 +30,10 @@ COMMON_WORDS = (
 CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"\s", r"[.,;:'\x22()!?-]")
 SYMBOLS = "[#*$%&|<>]"
 SPACES = r"[\x20\x09-\x0D]+"
-#: Largest Jensen-Shannon distance to the nearest reference, from 0 to 1.
-FAR_CHARACTERS, FAR_WORDS = 0.2, 0.35
+#: Largest Jensen-Shannon distance of a very long text to the nearest reference, from 0 to 1,
+#: and the allowance for chance, which is divided by the square root of the text's length.
+FAR_CHARACTERS, CHANCE_CHARACTERS = 0.12, 1.5
+FAR_WORDS, CHANCE_WORDS = 0.2, 1.0
 #: Characters and words from which on a text is compared.
 LEAST_CHARACTERS, LEAST_WORDS = 300, 50
 
@@ -140,7 +142,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         F.when(F.col("length") >= LEAST_CHARACTERS, nearest("by_class")).alias("far_characters"),
         F.when(F.col("n_words") >= LEAST_WORDS, nearest("by_word")).alias("far_words"),
     )
-    far = F.coalesce(F.col("far_characters") > FAR_CHARACTERS, F.lit(False)) | F.coalesce(F.col("far_words") > FAR_WORDS, F.lit(False))
+    beyond = lambda distance, most, chance, length: F.coalesce(F.col(distance) > most + chance / F.sqrt(length), F.lit(False))
+    far = beyond("far_characters", FAR_CHARACTERS, CHANCE_CHARACTERS, "length") | beyond("far_words", FAR_WORDS, CHANCE_WORDS, "n_words")
     return compared.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~far).alias("kept"), "far_characters", "far_words",
