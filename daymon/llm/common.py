@@ -21,6 +21,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_few(df: DataFrame, rows: int = 50_000) -> DataFrame:
+    """A saved DataFrame of short rows, marked for broadcast if it has few of them.
+
+    Joining a large table with it then moves none of the large one's rows.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """A model or vocabulary file of bounded size, from any store Spark reads."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])

@@ -21,6 +21,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import saved
+
 # Standard notices by SPDX licence identifier.
 NOTICES = (
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
@@ -67,7 +69,7 @@ def telling_terms(weights: list[tuple[int, str, float]], alike: float) -> list[s
     for notice in {n for n, _, _ in weights}:
         rest = 1.0
         # Any choice of terms will do; long and heavy ones are rare elsewhere.
-        for _, weight, term in sorted(((len(t) > 3, w, t) for n, t, w in weights if n == notice), reverse=True):
+        for _, weight, term in sorted(((min(len(t), 5), w, t) for n, t, w in weights if n == notice), reverse=True):
             if math.sqrt(max(rest, 0.0)) < alike:
                 break
             telling.add(term)
@@ -118,7 +120,7 @@ def file_licences(
     without a path take no part, and a null text states nothing.
     """
     named = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text")).filter("path is not null")
-    own = stated_licences(named, notices, alike)
+    own = saved(stated_licences(named, notices, alike))
     paths = named.select("path").distinct().withColumn("directory", _directory(F.col("path")))
     known = paths.join(own, "path", "left")
     is_licence = F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WORD, uniform
+from .common import WORD, broadcast_if_few, saved, uniform
 
 WEIGHTS = (3.0, 1.0, 2.0)
 
@@ -75,12 +75,12 @@ def mixing_plan(
         word_count(F.col(text_col)).alias("size"),
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    rated = targets.select(
+    rated = saved(targets).select(
         F.col("source").alias("of"), "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
     )
     more = uniform(F.col("id"), seed=seed) < F.col("rate") - F.floor("rate")
-    return sized.join(rated, F.col("source").eqNullSafe(F.col("of"))).select(
+    return sized.join(broadcast_if_few(rated), F.col("source").eqNullSafe(F.col("of"))).select(
         "doc", "size", "source_size", "target", (F.floor("rate") + more.cast("long")).alias("copies")
     )
 
