@@ -41,6 +41,8 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright to the public domain under CC0 1.0."),
 )
+# Words too common to tell anything; vectors leave them out.
+STOP_WORDS = "a an and any are be can has in is may not of or that the this to with you".split()
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
 BETWEEN_TERMS = r"[^\p{L}\p{N}]+"
 #: Least cosine between a passage and the notice it is taken for.
@@ -48,7 +50,7 @@ ALIKE = 0.75
 
 
 def _terms(notice: str) -> Counter:
-    return Counter(re.findall(r"[^\W_]+", notice.lower()))
+    return Counter(t for t in re.findall(r"[^\W_]+", notice.lower()) if t not in STOP_WORDS)
 
 
 def notice_weights(notices: tuple[tuple[str, str], ...]) -> tuple[list[tuple[int, str, float]], dict[str, float], float]:
@@ -89,7 +91,7 @@ def stated_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOT
         files.filter(worth_a_look(F.col("text")))
         .select("path", F.posexplode(F.filter(F.concat(F.split("text", "\n"), paragraphs), worth_a_look)).alias("at", "passage"))
         .select("path", "at", F.explode(terms(F.col("passage"))).alias("term"))
-        .filter("term != ''")
+        .filter(~F.col("term").isin("", *STOP_WORDS))
         .groupBy("path", "at", "term").agg(F.count("*").alias("times"))
     )
     # The notices are a parameter; their terms are few.
