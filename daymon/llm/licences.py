@@ -46,7 +46,7 @@ STOP_WORDS = "a an and any are be can has in is may not of or that the this to w
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
 BETWEEN_TERMS = r"[^\p{L}\p{N}]+"
 #: Least cosine between a passage and the notice it is taken for.
-ALIKE = 0.75
+ALIKE = 0.8
 
 
 def _terms(notice: str) -> Counter:

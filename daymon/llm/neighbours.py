@@ -9,8 +9,9 @@ Within a list, vectors are compared column block by column block.  All vectors
 are first turned by one random rotation, after which the columns still unread
 behave like a random sample of directions: what they can add is normally
 distributed around 0, with a spread known from the remaining lengths.  A vector
-is dropped as soon as reaching the query's current best would need an
-improbable addition.  Survivors are measured exactly.
+is dropped as soon as reaching the query's bar would need an improbable
+addition.  Survivors are measured exactly.  The bar is the k-th best score among
+a sample of all rows, which the k nearest must reach.
 
 Large lists are split into cells of bounded numbers of rows and queries.
 """
@@ -29,7 +30,7 @@ from .common import saved, uniform
 #: Vectors that centroids are fitted on and queries that the number of visits is measured with, at most about.
 SAMPLE, MEASURED = 20_000, 200
 #: Rows aimed at in a list, lists at most, and rows and queries of a cell on average at most.
-LIST_ROWS, LISTS, CELL_ROWS, CELL_QUERIES = 2_000, 4_096, 10_000, 2_000
+LIST_ROWS, LISTS, CELL_ROWS, CELL_QUERIES = 4_000, 4_096, 10_000, 2_000
 #: Share of true neighbours that the visited lists must hold.
 RECALL = 0.97
 #: Standard deviations above which an addition counts as improbable.
@@ -68,29 +69,28 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def search_cell(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[tuple]:
-    """(query id, ids, scores) of each query's k best rows, its own excluded."""
+def search_cell(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, bars: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[tuple]:
+    """(query id, ids, scores) of each query's k best rows that reach its bar, its own excluded."""
     size = rows.shape[1]
     turned, asked = rows @ rotation, queries @ rotation
-    rest = lambda x, at: np.sqrt(np.maximum((x[..., at:] ** 2).sum(axis=-1), 0))
-    ends = [*range(COLUMNS, size, COLUMNS)]
-    rests = [(end, rest(turned, end), rest(asked, end)) for end in ends]
-    for n, (query_id, query, q) in enumerate(zip(query_ids, queries, asked, strict=True)):
-        alive = np.flatnonzero(ids != query_id)
-        if ends and len(alive) > 2 * k:
-            partial = turned[alive, : ends[0]] @ q[: ends[0]]
-            # The vectors that lead after the first block give a score that the k best must reach.
-            leading = alive[np.argpartition(-partial, k)[:k]]
-            bar = exact_scores(rows[leading], query).min() - 1e-9
-            for end, left, asked_left in rests:
-                if end > ends[0]:
-                    partial = partial + turned[alive, end - COLUMNS : end] @ q[end - COLUMNS : end]
-                hope = partial + DEVIATIONS * left[alive] * asked_left[n] / np.sqrt(size - end) >= bar
+    ends = [*range(COLUMNS, size, COLUMNS), size]
+    # By block: the spread of what the unread columns can add, as a product of a row's and a query's part.
+    rest = lambda x, end: np.sqrt((x[:, end:] ** 2).sum(axis=1))
+    spreads = [(rest(turned, end) * DEVIATIONS / np.sqrt(max(size - end, 1)), rest(asked, end)) for end in ends]
+    for first in range(0, len(queries), 256):
+        opening = asked[first : first + 256, : ends[0]] @ turned[:, : ends[0]].T
+        for n, partial in enumerate(opening, first):
+            alive = np.arange(len(rows))
+            for block, (end, (by_row, by_query)) in enumerate(zip(ends, spreads, strict=True)):
+                if block:
+                    start = ends[block - 1]
+                    partial = partial + turned[alive, start:end] @ asked[n, start:end]
+                hope = partial + by_row[alive] * by_query[n] >= bars[n] - 1e-9
                 alive, partial = alive[hope], partial[hope]
-            alive = np.union1d(alive, leading)
-        scores = exact_scores(rows[alive], query)
-        top = _best(ids[alive], scores, k)
-        yield query_id, ids[alive][top], scores[top]
+            alive = alive[ids[alive] != query_ids[n]]
+            scores = exact_scores(rows[alive], queries[n])
+            top = _best(ids[alive], scores, k)
+            yield query_ids[n], ids[alive][top], scores[top]
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -115,8 +115,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         return _ranked(vectors.sparkSession.createDataFrame([], empty), k).select("query_id", "rank", "id", "score")
     rows = rows.filter(F.size("vector") == size)
     lists = max(1, min(LISTS, total // LIST_ROWS))
-    picked = rows.filter(uniform(F.col("id"), seed=5) < min(1.0, SAMPLE / total)).orderBy("id").limit(2 * SAMPLE)
-    centroids = _centroids(_stack(picked.toPandas()["vector"]), lists)
+    picked = rows.filter(uniform(F.col("id"), seed=5) < min(1.0, SAMPLE / total)).orderBy("id").limit(2 * SAMPLE).toPandas().drop_duplicates("id")
+    if not len(picked):
+        picked = rows.orderBy("id").limit(SAMPLE).toPandas().drop_duplicates("id")
+    sample_ids, sample = picked["id"].to_numpy(), _stack(picked["vector"])
+    centroids = _centroids(sample, lists)
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0]
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,10 +136,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
 
     def visiting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
-            order = np.argsort(-(_stack(batch["vector"]) @ centroids.T), axis=1, kind="stable")[:, :visits]
-            yield batch.assign(lists=list(order.astype("int32")))
-
-    asked = queries.mapInPandas(visiting, f"id long, vector {kind}, lists array<int>").select("id", "vector", F.explode("lists").alias("list"))
+            for first in range(0, len(batch), 256):
+                some = batch.iloc[first : first + 256]
+                vectors = _stack(some["vector"])
+                order = np.argsort(-(vectors @ centroids.T), axis=1, kind="stable")[:, :visits]
+                near, scores = [], []
+                for own, vector, close in zip(some["id"], vectors, vectors @ sample.T, strict=True):
+                    close[sample_ids == own] = -np.inf
+                    leading = np.argpartition(-close, min(k, len(close)) - 1)[:k]
+                    leading = leading[close[leading] > -np.inf]
+                    near.append(sample_ids[leading])
+                    scores.append(exact_scores(sample[leading], vector))
+                bars = [s.min() if len(s) == k else -np.inf for s in scores]
+                yield some.assign(lists=list(order.astype("int32")), bar=bars, near=near, scores=scores)
+
+    wanted = saved(queries.mapInPandas(visiting, f"id long, vector {kind}, lists array<int>, bar double, near array<long>, scores array<double>"))
+    asked = wanted.select("id", "vector", "bar", F.explode("lists").alias("list"))
+    sampled = wanted.select(F.col("id").alias("query_id"), F.inline(F.arrays_zip("near", "scores"))).toDF("query_id", "id", "score")
     # One row per list, of which there are at most LISTS.
     cells = (
         located.groupBy("list").agg(F.ceil(F.count("*") / CELL_ROWS).alias("down"))
@@ -151,13 +167,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         candidates, wanted = candidates.drop_duplicates("id"), wanted.drop_duplicates("id")
         if not len(candidates) or not len(wanted):
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        found = search_cell(candidates["id"].to_numpy(), _stack(candidates["vector"]), wanted["id"].to_numpy(), _stack(wanted["vector"]), rotation, k)
+        found = search_cell(candidates["id"].to_numpy(), _stack(candidates["vector"]), wanted["id"].to_numpy(), _stack(wanted["vector"]), wanted["bar"].to_numpy(), rotation, k)
         return pd.concat([pd.DataFrame({"query_id": q, "id": i, "score": s}) for q, i, s in found])
 
     key = ["list", "x", "y"]
-    columns = [*key, "id", "vector"]
-    found = left.select(columns).groupBy(key).cogroup(right.select(columns).groupBy(key)).applyInPandas(search, empty)
-    return _ranked(found, k).select("query_id", "rank", "id", "score")
+    candidates, asking = left.select(*key, "id", "vector"), right.select(*key, "id", "vector", "bar")
+    found = candidates.groupBy(key).cogroup(asking.groupBy(key)).applyInPandas(search, empty)
+    return _ranked(found.union(sampled).distinct(), k).select("query_id", "rank", "id", "score")
 
 
 def _visits_needed(located: DataFrame, queries: DataFrame, centroids: np.ndarray, k: int) -> int:
