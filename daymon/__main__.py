@@ -34,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--tables", required=True, help="folder holding the monitored tables and monitor_targets")
     run.add_argument("--log", required=True, help="path of the stored audit log")
     run.add_argument("--target", type=int, required=True, help="target_id in monitor_targets")
-    run.add_argument("--start", help="first day (backfill only), yyyy-MM-dd")
+    run.add_argument("--start", help="first day of a range, yyyy-MM-dd")
     run.add_argument("--end", help="report day, yyyy-MM-dd; default yesterday in the target's zone")
     run.add_argument("--backfill", action="store_true", help="audit every day of start..end")
     run.add_argument("--run-ts", help="run time (ISO); default now")
@@ -51,7 +51,7 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
         print(f"no monitor target {args.target}", file=sys.stderr)
         return 2
     spec = spec_from_target(target[0])
-    source = jobs.monitored_sources(spark, args.tables)[(spec.dataset, spec.table_name)]
+    source = jobs.monitored_source(spark, args.tables, spec)
     try:
         result = runs.run_monitor(
             spark,

@@ -17,13 +17,13 @@ SECONDS_PER_DAY = 86400
 
 
 def to_date(value) -> dt.date:
-    """Accept a ``date``, a ``datetime`` or ISO ``yyyy-MM-dd`` text."""
+    """Accept a ``date``, a ``datetime``, or ISO text of a day or a time; other text raises."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
     if isinstance(value, str):
-        return dt.date.fromisoformat(value.strip()[:10])
+        return dt.datetime.fromisoformat(value.strip()).date()
     raise TypeError(f"cannot read a day from {value!r}")
 
 

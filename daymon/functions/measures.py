@@ -2,10 +2,11 @@
 
 Summing doubles gives results that depend on how rows fall into partitions,
 so a rerun of the same day could log a different last digit.  Each finite
-value is instead converted to ``decimal(38,10)`` (its shortest decimal form)
-and summed exactly; the exact sum is then converted back to double.  Values
-that do not fit (NaN, infinities, magnitudes of 1e27 and above) are summed as
-doubles and added on top, so they still propagate as IEEE arithmetic would.
+value is instead converted to ``decimal(38,10)`` and summed exactly; the exact
+sum is then converted back to double.  What a value has beyond ten decimals is
+summed as doubles and added on top, and so are values that do not fit (NaN,
+infinities, magnitudes of 1e15 and above), so nothing is lost and they still
+propagate as IEEE arithmetic would.
 """
 
 from __future__ import annotations
@@ -14,16 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(38,10)"
-_LIMIT = 1e27
+# decimal(38,10) holds sums below 1e28, so 1e13 terms below this cannot overflow it.
+_LIMIT = 1e15
 
 
-# A weighted term is decimal(27,10) times decimal(10,0), which is exactly
-# decimal(38,10), so its values must stay below 1e16.
-_WEIGHTED_LIMIT = 1e16
-
-
-def _fits(d: Column, limit: float) -> Column:
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(limit))
+def _fits(d: Column) -> Column:
+    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(_LIMIT))
 
 
 def exact_parts(value: Column, weight: Column | None = None, exact: bool = True) -> tuple[Column, Column]:
@@ -37,13 +34,15 @@ def exact_parts(value: Column, weight: Column | None = None, exact: bool = True)
         rest = d if weight is None else d * weight.cast("double")
         return F.lit(None).cast(EXACT_TYPE), rest
     if weight is None:
-        fits = _fits(d, _LIMIT)
+        fits = _fits(d)
         exact = F.when(fits, d.cast(EXACT_TYPE))
-        rest = F.when(d.isNotNull() & ~fits, d)
+        rest = F.when(fits, d - exact.cast("double")).otherwise(d)
     else:
-        fits = _fits(d, _WEIGHTED_LIMIT)
-        exact = F.when(fits, d.cast("decimal(27,10)") * weight.cast("decimal(10,0)"))
-        rest = F.when(d.isNotNull() & ~fits, d * weight.cast("double"))
+        # A term is decimal(27,10) times decimal(10,0), which is exactly decimal(38,10).
+        fits = _fits(d) & _fits(d * weight.cast("double"))
+        value = d.cast("decimal(27,10)")
+        exact = F.when(fits, value * weight.cast("decimal(10,0)"))
+        rest = F.when(fits, d - value.cast("double")).otherwise(d) * weight.cast("double")
     return exact, rest
 
 

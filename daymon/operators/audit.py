@@ -10,14 +10,17 @@ length of the range.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ..functions.dates import check_range, days_in, run_timestamp, shift, to_date, utc_instant
+from ..functions.dates import as_day, check_range, days_in, run_timestamp, shift, to_date, utc_instant
 from ..spec import LOG_COLUMNS, MonitorSpec
 from ._common import broadcast_if_bounded
-from .completeness import observed_days, trailing_from_observed
-from .metrics import CALENDAR, daily_totals, report_from_totals
+from .completeness import completeness_report, observed_days, trailing_from_observed
+from .metrics import CALENDAR, daily_totals, metric_report, report_from_totals
 
 _JOIN_KEYS = ["day", "dataset", "table_name"]
 
@@ -74,6 +77,39 @@ def backfill_audit(
     return audit_rows(df, spec, start, end, run_ts, keep_empty_days)
 
 
+def range_audit(
+    df: DataFrame,
+    spec: MonitorSpec,
+    start,
+    end,
+    run_ts: dt.datetime | str | None = None,
+    keep_empty_days: bool = False,
+) -> DataFrame:
+    """Audit rows of a range taken as one run, logged under its last day.
+
+    The metric rows are those of ``end`` in the report for [start, end], so a
+    previous total is the latest observed one from ``start - 1`` on.  They
+    carry one completeness record, for the days from ``start`` less the
+    look-back to ``end``.
+    """
+    s, e = check_range(start, end)
+    metrics = metric_report(df, spec, s, e).where(F.col("day") == F.lit(e))
+    joined = _attach(metrics, completeness_report(df, spec, e, s), 1, keep_empty_days)
+    return joined.withColumn("created_at", utc_instant(run_timestamp(run_ts))).select(*LOG_COLUMNS)
+
+
+def _windows(days: list[dt.date], before: int) -> list[tuple[dt.date, dt.date]]:
+    """The days and as many ``before`` each, as ranges that do not touch."""
+    found: list[tuple[dt.date, dt.date]] = []
+    for day in sorted(days):
+        first = shift(day, -before)
+        if found and first <= shift(found[-1][1], 1):
+            found[-1] = (found[-1][0], day)
+        else:
+            found.append((first, day))
+    return found
+
+
 def audit_rows_for_days(
     df: DataFrame,
     spec: MonitorSpec,
@@ -83,8 +119,17 @@ def audit_rows_for_days(
     run_ts: dt.datetime | str | None = None,
     keep_empty_days: bool = False,
 ) -> DataFrame:
-    """Audit rows of the days listed in ``days`` (a ``day`` frame inside [start, end])."""
+    """Audit rows of the days listed in ``days`` (a ``day`` frame inside [start, end]).
+
+    Only those days, the day before each, and their gap windows are read.  The
+    list is fetched first; it has at most one entry per calendar day.
+    """
     s, e = check_range(start, end)
-    rows = audit_rows(df, spec, s, e, run_ts, keep_empty_days)
-    wanted = days.select("day").distinct()
-    return rows.join(broadcast_if_bounded(wanted, days_in(s, e)), "day", "left_semi")
+    wanted = [r["day"] for r in days.where(F.col("day").between(F.lit(s), F.lit(e))).select("day").distinct().collect()]
+    if not wanted:
+        return audit_rows(df, spec, s, s, run_ts).where(F.lit(False))
+    day = as_day(spec.date_col)
+    windows = _windows(wanted, max(spec.lookback_days, 1))
+    needed = df.where(reduce(or_, (day.between(F.lit(lo), F.lit(hi)) for lo, hi in windows)))
+    rows = audit_rows(needed, spec, min(wanted), max(wanted), run_ts, keep_empty_days)
+    return rows.where(F.col("day").isin(wanted))

@@ -27,6 +27,10 @@ IQR_TO_SD = 1.349
 _QUANTILE_ACCURACY = 1000
 
 
+#: Least spread of a weekday's totals, as a share of the expected total.
+LEAST_SPREAD = 0.01
+
+
 def _by_day(keys, lo: int, hi: int):
     return Window.partitionBy(*keys).orderBy(day_number("day")).rangeBetween(lo, hi)
 
@@ -40,8 +44,10 @@ def seasonal_anomaly_scores(
     median of the same weekday over the last ``weeks`` weeks, times the ratio
     of the last 7 days' median to the median of the whole season; the spread
     is the interquartile range of those same-weekday totals, scaled to a
-    standard deviation.  score = (total - expected) / spread; days with fewer
-    than ``MIN_HISTORY`` earlier same-weekday totals, or no spread, get none.
+    standard deviation, and at least ``LEAST_SPREAD`` of the expected total, so
+    that a series that never moved can be scored too.  score = (total -
+    expected) / spread; days with fewer than ``MIN_HISTORY`` earlier
+    same-weekday totals, or an expected total of zero without spread, get none.
     """
     totals = daily_totals(df, spec).where(F.col("total").isNotNull())
     t = totals.withColumn("weekday", F.dayofweek("day"))
@@ -57,7 +63,7 @@ def seasonal_anomaly_scores(
     )
     trend = F.coalesce(F.try_divide(F.col("recent_median"), F.col("season_median")), F.lit(1.0))
     expected = F.col("same_q")[1] * trend
-    spread = (F.col("same_q")[2] - F.col("same_q")[0]) / F.lit(IQR_TO_SD)
+    spread = F.greatest((F.col("same_q")[2] - F.col("same_q")[0]) / F.lit(IQR_TO_SD), F.abs(expected) * LEAST_SPREAD)
     score = F.when(F.col("same_n") >= MIN_HISTORY, F.try_divide(F.col("total") - expected, spread))
     return scored.select(
         "day",

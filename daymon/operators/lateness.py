@@ -179,8 +179,9 @@ def load_delay_profile(
     """Per allowed value: how long after their day rows load.
 
     ``delay_days`` is the number of calendar days from the row's day to the
-    UTC date it loaded on.  Rows are counted by delay band (up to 1 day, 2-7,
-    8-30, over 30) and by whether they missed the daily run for their day;
+    UTC date it loaded on.  Rows are counted that load within 1, 7 and 30 days
+    (each count includes the ones before) and after more than 30, and those
+    that missed the daily run for their day;
     this sizes the look-back and the rerun window.  One aggregation, partial
     inside each task.
     """
@@ -193,8 +194,8 @@ def load_delay_profile(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(late).alias("late_rows"),
             F.count_if(delay <= 1).alias("within_1_day"),
-            F.count_if(delay.between(2, 7)).alias("within_7_days"),
-            F.count_if(delay.between(8, 30)).alias("within_30_days"),
+            F.count_if(delay <= 7).alias("within_7_days"),
+            F.count_if(delay <= 30).alias("within_30_days"),
             F.count_if(delay > 30).alias("over_30_days"),
             F.max(delay).alias("max_delay_days"),
         )

@@ -102,11 +102,13 @@ def metric_report(
     The totals of ``start - 1`` are read as a warm-up day and dropped after
     the comparison.  With ``baseline="observed"`` the previous total is the
     previous row inside that slice; with ``"calendar"`` it is exactly the day
-    before, as a run of each single day would see it.
+    before, as a run of each single day would see it.  ``ordered`` sorts the
+    rows by day and value.
     """
     s, e = check_range(start, end)
     totals = daily_totals(df, spec, shift(s, -1), e)
-    return report_from_totals(totals, spec, s, baseline).select(*METRIC_COLUMNS)
+    report = report_from_totals(totals, spec, s, baseline).select(*METRIC_COLUMNS)
+    return report.orderBy("day", "dimension") if ordered else report
 
 
 def keyed_changes(

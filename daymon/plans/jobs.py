@@ -31,7 +31,7 @@ from ..sources.tables import (
     spec_from_target,
 )
 from ..sources.workspace import new_run_dir
-from ..spec import ad_spend_spec, export_feed_spec
+from ..spec import MonitorSpec, ad_spend_spec, export_feed_spec
 from . import runs
 
 SPAN_START = dt.date(2023, 7, 1)
@@ -251,6 +251,12 @@ def monitored_sources(spark: SparkSession, tables_dir: str) -> dict:
     }
 
 
+def monitored_source(spark: SparkSession, tables_dir: str, spec: MonitorSpec) -> DataFrame:
+    """The table a spec monitors: a known one, or else the folder's table of that name."""
+    known = monitored_sources(spark, tables_dir).get((spec.dataset, spec.table_name))
+    return spark.read.parquet(f"{tables_dir}/{spec.table_name}.parquet") if known is None else known
+
+
 # ------------------------------------------------------------------- log
 
 
@@ -352,6 +358,9 @@ def restated_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     source = read_ad_spend(spark, tables_dir)
     span = logged.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if span["lo"] is None:
+        # Nothing is logged for the table; any one day gives the columns.
+        span = {"lo": REPORT_START, "hi": REPORT_START}
     current = metrics.metric_report(source, spec, span["lo"], span["hi"], CALENDAR)
     current = current.join(logged.select("day").distinct(), "day", "left_semi")
     return lateness.restated_rows(logged, current)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import check_range, days_in, report_day, run_timestamp, to_date, utc_instant
 from ..operators._common import broadcast_if_bounded
 from ..operators.alerts import DataQualityError, gate_check, summary_dict
-from ..operators.audit import audit_rows, audit_rows_for_days, daily_audit
+from ..operators.audit import audit_rows, audit_rows_for_days, daily_audit, range_audit
 from ..operators.lateness import stale_log_days
 from ..operators.log import read_log, upsert_log
 from ..sources.workspace import path_exists
@@ -84,17 +84,19 @@ def run_monitor(
     """Audit, upsert, gate.
 
     Without dates the report day is yesterday in the spec's time zone at the
-    run time.  A daily run audits ``end``; a backfill audits every day of
-    [start, end] against its calendar previous day and its own trailing gap
-    window.  The gate checks this table's stored rows on ``end``.
+    run time.  Without ``start`` the run audits ``end`` alone.  With it, the
+    range is audited as one run logged under ``end`` (see ``range_audit``), or
+    with ``backfill`` every day by itself, against its calendar previous day
+    and its own trailing gap window.  The gate checks this table's stored rows
+    on ``end``.
     """
     ts = run_timestamp(run_ts)
     if end is None:
         end = report_day(ts, spec.timezone)
     e = to_date(end)
-    s = to_date(start) if (backfill and start is not None) else e
-    check_range(s, e)
-    updates = audit_rows(source, spec, s, e, ts, keep_empty_days)
+    s, _ = check_range(e if start is None else start, e)
+    rows = audit_rows if backfill or start is None else range_audit
+    updates = rows(source, spec, s, e, ts, keep_empty_days)
     return _finish(spark, updates, log_path, [(spec, e)], include_gaps, fail)
 
 

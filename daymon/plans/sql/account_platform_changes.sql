@@ -1,5 +1,5 @@
 WITH t AS (
-    SELECT spend_date AS day, account_id, platform, SUM(CAST(cost AS DECIMAL(38,10)))::DOUBLE AS total
+    SELECT spend_date AS day, account_id, platform, fsum(cost)::DOUBLE AS total
     FROM ad_spend WHERE platform IN ('facebook','twitter','youtube','google_ads','tiktok','pinterest','bing','amazon','twitch','dv') GROUP BY spend_date, account_id, platform
 ),
 x AS (SELECT d.day, d.account_id, d.platform AS dimension, d.total, p.total AS prev_total FROM t d LEFT JOIN t p ON p.account_id = d.account_id AND p.platform = d.platform AND p.day = d.day - INTERVAL 1 DAY)

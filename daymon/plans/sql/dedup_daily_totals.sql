@@ -3,6 +3,6 @@ WITH g AS (
 )
 SELECT spend_date AS day, platform AS dimension,
        SUM(CAST(cost AS DECIMAL(27,10)) * copies)::DOUBLE AS total,
-       SUM(CAST(cost AS DECIMAL(38,10)))::DOUBLE AS dedup_total,
+       fsum(cost)::DOUBLE AS dedup_total,
        SUM(copies - 1) AS duplicate_rows
 FROM g GROUP BY spend_date, platform

@@ -5,8 +5,8 @@ WITH r AS (
 )
 SELECT platform AS dimension, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
        COUNT(*) FILTER (WHERE delay <= 1) AS within_1_day,
-       COUNT(*) FILTER (WHERE delay BETWEEN 2 AND 7) AS within_7_days,
-       COUNT(*) FILTER (WHERE delay BETWEEN 8 AND 30) AS within_30_days,
+       COUNT(*) FILTER (WHERE delay <= 7) AS within_7_days,
+       COUNT(*) FILTER (WHERE delay <= 30) AS within_30_days,
        COUNT(*) FILTER (WHERE delay > 30) AS over_30_days,
        CAST(MAX(delay) AS INTEGER) AS max_delay_days
 FROM r GROUP BY platform

@@ -12,8 +12,8 @@ agg AS (
     SELECT day, dimension,
            COUNT(*) FILTER (WHERE spend_date = day) AS n_cur,
            COUNT(*) FILTER (WHERE spend_date <> day) AS n_prev,
-           SUM(CAST(cost AS DECIMAL(38,10))) FILTER (WHERE spend_date = day)::DOUBLE AS total,
-           SUM(CAST(cost AS DECIMAL(38,10))) FILTER (WHERE spend_date <> day)::DOUBLE AS prev_total
+           fsum(cost) FILTER (WHERE spend_date = day)::DOUBLE AS total,
+           fsum(cost) FILTER (WHERE spend_date <> day)::DOUBLE AS prev_total
     FROM seen GROUP BY day, dimension
 )
 SELECT day, 'media_gold' AS dataset, 'ad_spend' AS table_name, dimension,

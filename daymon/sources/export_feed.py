@@ -33,20 +33,15 @@ TYPED_COLUMNS = (
 QUARANTINE_COLUMNS = ("export_file", "line_no", "event_time", "cost_text", "reason")
 
 
-def classify_lines(raw: DataFrame, within_watermark: bool = False) -> DataFrame:
+def classify_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct line with parsed ``day``/``cost`` and ``load_status``.
 
     Relanded files repeat (export_file, line_no) with identical content, so
-    any one copy stands for the line.  On a stream with a watermark,
-    ``within_watermark`` keeps deduplication state only for the watermark's
-    horizon.
+    any one copy stands for the line.
     """
-    if within_watermark:
-        lines = raw.dropDuplicatesWithinWatermark(list(LINE_KEY))
-    else:
-        lines = raw.dropDuplicates(list(LINE_KEY))
     return (
-        lines.withColumn("day", parse_event_day("event_time"))
+        raw.dropDuplicates(list(LINE_KEY))
+        .withColumn("day", parse_event_day("event_time"))
         .withColumn("cost", parse_amount("cost_text"))
         .withColumn(
             "load_status",

@@ -39,7 +39,7 @@ def test_load_delay_profile(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert len(r) == 1
     assert (r[0]["rows"], r[0]["late_rows"], r[0]["within_1_day"], r[0]["within_7_days"], r[0]["over_30_days"],
-            r[0]["max_delay_days"]) == (4, 3, 2, 1, 1, 59)
+            r[0]["max_delay_days"]) == (4, 3, 2, 3, 1, 59)
 
 
 def test_share_shift(spark):

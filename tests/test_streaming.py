@@ -14,22 +14,23 @@ T0 = dt.datetime(2024, 1, 2, 6, 0)
 FIRST = [("f1", 1, "2024-01-01", "bing", 1, "10.00", "BRL", T0), ("f1", 2, "2024-01-01", "bing", 1, "5.00", "BRL", T0),
          ("f1", 3, "yesterday", "bing", 1, "1.00", "BRL", T0)]
 SECOND = [("f1", 1, "2024-01-01", "bing", 1, "10.00", "BRL", T0 + dt.timedelta(days=1)),
-          ("f2", 1, "2024-01-02", "bing", 1, "7.00", "BRL", T0 + dt.timedelta(days=1))]
+          ("f2", 1, "2024-01-02", "bing", 1, "7.00", "BRL", T0 + dt.timedelta(days=1)),
+          # Far later than any line before it, and followed by one received long before.
+          ("f3", 1, "2024-01-02", "bing", 1, "1.00", "BRL", T0 + dt.timedelta(days=400)),
+          ("f4", 1, "2024-01-02", "bing", 1, "2.00", "BRL", T0 - dt.timedelta(days=400))]
 
 
 def land(spark, rows, schema, path):
     spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
 
 
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_export_stream_counts_relanded_lines_once(spark, tmp_dir, horizon):
+def test_export_stream_counts_relanded_lines_once(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
 
     def run():
         stream = totals.read_stream(spark, landing, SPEND_EXPORT_SCHEMA, max_files_per_trigger=1)
         q = totals.start_export_totals(spark, stream, os.path.join(tmp_dir, "totals"),
-                                       os.path.join(tmp_dir, "quarantine"), os.path.join(tmp_dir, "cp"),
-                                       relanding_horizon=horizon)
+                                       os.path.join(tmp_dir, "quarantine"), os.path.join(tmp_dir, "cp"))
         q.awaitTermination()
 
     land(spark, FIRST, SPEND_EXPORT_SCHEMA, landing)
@@ -38,7 +39,7 @@ def test_export_stream_counts_relanded_lines_once(spark, tmp_dir, horizon):
     run()
     got = sorted(tuple(r) for r in totals.read_totals(spark, os.path.join(tmp_dir, "totals"),
                                                       totals.EXPORT_TOTAL_COLUMNS).collect())
-    assert got == [(dt.date(2024, 1, 1), "bing", 15.0, 2), (dt.date(2024, 1, 2), "bing", 7.0, 1)]
+    assert got == [(dt.date(2024, 1, 1), "bing", 15.0, 2), (dt.date(2024, 1, 2), "bing", 10.0, 3)]
     bad = [tuple(r) for r in totals.read_quarantine(spark, os.path.join(tmp_dir, "quarantine")).collect()]
     assert bad == [("f1", 3, "yesterday", "1.00", "bad_time")]
 
