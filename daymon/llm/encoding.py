@@ -29,21 +29,18 @@ def stream_ids(pieces: Pieces, blocks: Iterable[str]) -> Iterator[list[int]]:
 
     All characters must be in the vocabulary.
     """
-    matches = pieces.matches.iter("")
     merges, compatible, scores = pieces.merges, pieces.compatible, pieces.scores
     # By boundary since the last commit: score of the best path, its last piece and where that starts.
     best, last, back = [0.0], [None], [0]
-    settled = 0
+    before = ""
 
     def commit(boundary: int) -> list[int]:
-        nonlocal settled
         ids, at = [], boundary
         while at:
             ids.append(last[at])
             at = back[at]
         del best[:boundary], last[:boundary], back[:boundary]
         back[:] = [b - boundary for b in back]
-        settled += boundary
         return ids[::-1]
 
     for block in blocks:
@@ -54,18 +51,22 @@ def stream_ids(pieces: Pieces, blocks: Iterable[str]) -> Iterator[list[int]]:
             alive.remove(latest)
         if boundary := alive.pop():
             yield commit(boundary)
+        # Pieces may begin in the characters before the block, but not before what is committed.
+        known = len(back) - 1
         best += [-math.inf] * len(block)
         last += [None] * len(block)
         back += [0] * len(block)
-        matches.set(block)
-        for end, (length, piece) in matches:
-            end += 1 - settled
+        for end, (length, piece) in pieces.matches.iter(before + block):
+            end += 1 + known - len(before)
             start = end - length
+            if start < 0 or end <= known:
+                continue
             if merges:
                 if last[end] is None and (last[start] is None or compatible[last[start], piece]):
                     last[end], back[end] = piece, start
             elif (score := best[start] + scores[piece]) > best[end]:
                 best[end], last[end], back[end] = score, piece, start
+        before = (before + block)[1 - pieces.longest :]
     if len(back) > 1:
         yield commit(len(back) - 1)
 

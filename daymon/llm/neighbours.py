@@ -6,11 +6,11 @@ so it is measured: a few queries are compared with all rows, and the number of
 lists is the least that holds enough of their true neighbours.
 
 Within a list, vectors are compared column block by column block.  All vectors
-are first turned by one random rotation, after which the columns still unread
-behave like a random sample of directions: what they can add is normally
-distributed around 0, with a spread known from the remaining lengths.  A vector
-is dropped as soon as reaching the query's bar would need an improbable
-addition.  Survivors are measured exactly.  The bar is the k-th best score among
+are first turned by one random rotation, after which the columns read so far
+behave like a random sample of all: the cosine over the columns still unread is
+close to the cosine over those read, with a spread known from their numbers.  A
+vector is dropped as soon as reaching the query's bar would need an improbable
+cosine.  Survivors are measured exactly.  The bar is the k-th best score among
 a sample of all rows, which the k nearest must reach.
 
 Large lists are split into cells of bounded numbers of rows and queries.
@@ -33,8 +33,8 @@ SAMPLE, MEASURED = 20_000, 200
 LIST_ROWS, LISTS, CELL_ROWS, CELL_QUERIES = 4_000, 4_096, 10_000, 2_000
 #: Share of true neighbours that the visited lists must hold.
 RECALL = 0.97
-#: Standard deviations above which an addition counts as improbable.
-DEVIATIONS = 3.0
+#: Standard deviations above which a cosine counts as improbable.
+DEVIATIONS = 2.5
 COLUMNS = 16
 
 
@@ -74,18 +74,19 @@ def search_cell(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, querie
     size = rows.shape[1]
     turned, asked = rows @ rotation, queries @ rotation
     ends = [*range(COLUMNS, size, COLUMNS), size]
-    # By block: the spread of what the unread columns can add, as a product of a row's and a query's part.
-    rest = lambda x, end: np.sqrt((x[:, end:] ** 2).sum(axis=1))
-    spreads = [(rest(turned, end) * DEVIATIONS / np.sqrt(max(size - end, 1)), rest(asked, end)) for end in ends]
+    lengths = lambda x: [(np.sqrt((x[:, :end] ** 2).sum(axis=1)) + 1e-300, np.sqrt((x[:, end:] ** 2).sum(axis=1))) for end in ends]
+    by_row, by_query = lengths(turned), lengths(asked)
     for first in range(0, len(queries), 256):
         opening = asked[first : first + 256, : ends[0]] @ turned[:, : ends[0]].T
         for n, partial in enumerate(opening, first):
             alive = np.arange(len(rows))
-            for block, (end, (by_row, by_query)) in enumerate(zip(ends, spreads, strict=True)):
+            for block, (end, (read, unread), (asked_read, asked_unread)) in enumerate(zip(ends, by_row, by_query, strict=True)):
                 if block:
                     start = ends[block - 1]
                     partial = partial + turned[alive, start:end] @ asked[n, start:end]
-                hope = partial + by_row[alive] * by_query[n] >= bars[n] - 1e-9
+                spread = DEVIATIONS * np.sqrt(1 / end + 1 / max(size - end, 1))
+                likeness = np.minimum(partial / (read[alive] * asked_read[n]) + spread, 1)
+                hope = partial + likeness * unread[alive] * asked_unread[n] >= bars[n] - 1e-9
                 alive, partial = alive[hope], partial[hope]
             alive = alive[ids[alive] != query_ids[n]]
             scores = exact_scores(rows[alive], queries[n])
