@@ -85,28 +85,41 @@ def _ids(model: bytes) -> tuple[Pieces, Memory]:
     return pieces, Memory(lambda word: word_ids(pieces, word))
 
 
-def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def _spelled(pieces: Pieces) -> list[bytes]:
+    """The bytes that each id stands for."""
+    spelled = [t.encode() for t in pieces.texts]
+    for value, piece in enumerate(pieces.bytes):
+        spelled[piece] = bytes([value])
+    return spelled
+
+
+def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids", same_col: str | None = None) -> DataFrame:
     """The documents with the token ids of their texts, without begin and end marks.
 
     The ids equal the tokenizer's own.  Null texts give null, empty texts an
-    empty list.  A column already named ``ids_col`` is replaced.
+    empty list.  ``same_col`` names a column that says whether the ids decode
+    to the text again (see ``decode``), null for null texts.  Columns already
+    named so are replaced.
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(read_file(spark, model_path))
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, same boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces, ids = _ids(model.value)
+        spelled = _spelled(pieces) if same_col else []
 
-        def of(text: str | None) -> np.ndarray | None:
+        def of(text: str | None) -> tuple[np.ndarray | None, bool | None]:
             if text is None:
-                return None
-            return np.frombuffer(b"".join(map(ids.__getitem__, pieces.words(text))), np.int32)
+                return None, None
+            found = np.frombuffer(b"".join(map(ids.__getitem__, pieces.words(text))), np.int32)
+            return found, decode_ids(pieces, spelled, found.tolist()) == text.replace(SPACE, " ") if same_col else None
 
         for texts in batches:
-            yield pd.Series([of(t) for t in texts], dtype=object)
+            yield pd.DataFrame([of(t) for t in texts], columns=["ids", "same"], dtype=object)
 
-    return docs.withColumn(ids_col, encoded(F.col(text_col)))
+    found = docs.withColumn("_encoded", encoded(F.col(text_col))).withColumn(ids_col, F.col("_encoded.ids"))
+    return (found.withColumn(same_col, F.col("_encoded.same")) if same_col else found).drop("_encoded")
 
 
 def decode_ids(pieces: Pieces, spelled: list[bytes], ids: Iterable[int]) -> str:
@@ -121,9 +134,7 @@ def decoded(ids: Column, model: object) -> Column:
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = load(model.value)
-        spelled = [t.encode() for t in pieces.texts]
-        for value, piece in enumerate(pieces.bytes):
-            spelled[piece] = bytes([value])
+        spelled = _spelled(pieces)
         for batch in batches:
             yield pd.Series([None if ids is None else decode_ids(pieces, spelled, ids) for ids in batch], dtype=object)
 

@@ -75,11 +75,8 @@ def repeated_passages_of_documents(spark: SparkSession, tables_dir: str) -> Data
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = encoding.encode(docs, tokenizer_model())
-    back = encoding.decode(ids, tokenizer_model(), text_col="decoded")
-    # The tokenizer writes blanks as U+2581 and so reads that character as a blank.
-    same = F.translate("text", "▁", " ").eqNullSafe(F.col("decoded"))
-    return back.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), same.alias("round_trip"))
+    ids = encoding.encode(docs, tokenizer_model(), same_col="round_trip")
+    return ids.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

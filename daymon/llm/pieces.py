@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "\u2581"
 #: Results kept in a memory before it starts anew, and the longest text that is remembered.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 SHORT = 64
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6
 
