@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,53 +30,55 @@ def stream_ids(pieces: Pieces, blocks: Iterable[str]) -> Iterator[list[int]]:
 
     All characters must be in the vocabulary.
     """
-    merges, compatible, scores = pieces.merges, pieces.compatible, pieces.scores
-    # By boundary since the last commit: score of the best path, its last piece and where that starts.
-    best, last, back = [0.0], [None], [0]
+    merges, compatible, scores, sizes = pieces.merges, pieces.compatible, pieces.scores, pieces.sizes
+    # By boundary since the last commit: score of the best path to it, and that path's last piece.
+    best, last = [0.0], [None]
     before = ""
 
     def commit(boundary: int) -> list[int]:
         ids, at = [], boundary
         while at:
             ids.append(last[at])
-            at = back[at]
-        del best[:boundary], last[:boundary], back[:boundary]
-        back[:] = [b - boundary for b in back]
+            at -= sizes[last[at]]
+        del best[:boundary], last[:boundary]
         return ids[::-1]
 
     for block in blocks:
-        # Every path that can still win passes one of the last boundaries; follow them back to where they meet.
-        alive = set(range(max(0, len(back) - pieces.longest), len(back)))
-        while len(alive) > 1:
-            alive.add(back[latest := max(alive)])
-            alive.remove(latest)
-        if boundary := alive.pop():
-            yield commit(boundary)
-        # Pieces may begin in the characters before the block, but not before what is committed.
-        known = len(back) - 1
-        best += [-math.inf] * len(block)
+        if before:
+            # Every path that can still win passes one of the last boundaries; follow them back to where they meet.
+            alive = set(range(max(0, len(last) - pieces.longest), len(last)))
+            while len(alive) > 1:
+                latest = max(alive)
+                alive.remove(latest)
+                alive.add(latest - sizes[last[latest]])
+            if boundary := alive.pop():
+                yield commit(boundary)
+            # Pieces may begin in the characters before the block, but not before what is committed.
+            before = before[max(0, len(before) - len(last) + 1) :]
+        shift = len(last) - len(before)
         last += [None] * len(block)
-        back += [0] * len(block)
-        for end, (length, piece) in pieces.matches.iter(before + block):
-            end += 1 + known - len(before)
-            start = end - length
-            if start < 0 or end <= known:
-                continue
-            if merges:
-                if last[end] is None and (last[start] is None or compatible[last[start], piece]):
-                    last[end], back[end] = piece, start
-            elif (score := best[start] + scores[piece]) > best[end]:
-                best[end], last[end], back[end] = score, piece, start
+        if merges:
+            for end, (length, piece) in pieces.matches.iter(before + block):
+                end += shift
+                if last[end] is None and ((left := last[end - length]) is None or compatible[left, piece]):
+                    last[end] = piece
+        else:
+            best += [-math.inf] * len(block)
+            for end, (length, piece) in pieces.matches.iter(before + block):
+                end += shift
+                if (score := best[end - length] + scores[piece]) > best[end]:
+                    best[end], last[end] = score, piece
         before = (before + block)[1 - pieces.longest :]
-    if len(back) > 1:
-        yield commit(len(back) - 1)
+    if len(last) > 1:
+        yield commit(len(last) - 1)
 
 
 def word_ids(pieces: Pieces, word: str) -> bytes:
     """Ids of one word, or of any stretch of text that ends where a piece must end, as 32-bit numbers."""
     ids = pieces.outside(word)
     if ids is None:
-        ids = chain.from_iterable(stream_ids(pieces, (word[i : i + SHORT] for i in range(0, len(word), SHORT))))
+        blocks = [word] if len(word) <= SHORT else (word[i : i + SHORT] for i in range(0, len(word), SHORT))
+        ids = chain.from_iterable(stream_ids(pieces, blocks))
     return array("i", ids).tobytes()
 
 
@@ -104,19 +107,20 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(read_file(spark, model_path))
 
-    @F.pandas_udf("ids array<int>, same boolean")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    # Arrow arrays are read and filled text by text, so that a batch of long texts is never held as Python objects.
+    @F.arrow_udf("ids array<int>, same boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, ids = _ids(model.value)
-        spelled = _spelled(pieces) if same_col else []
-
-        def of(text: str | None) -> tuple[np.ndarray | None, bool | None]:
-            if text is None:
-                return None, None
-            found = np.frombuffer(b"".join(map(ids.__getitem__, pieces.words(text))), np.int32)
-            return found, decode_ids(pieces, spelled, found.tolist()) == text.replace(SPACE, " ") if same_col else None
-
+        spelled = _spelled(pieces)
         for texts in batches:
-            yield pd.DataFrame([of(t) for t in texts], columns=["ids", "same"], dtype=object)
+            found, ends, same = array("i"), array("i", [0]), []
+            for value in texts:
+                text, begin = value.as_py(), len(found)
+                found.frombytes(b"".join(map(ids.__getitem__, pieces.words(text))))
+                ends.append(len(found))
+                same.append(decode_ids(pieces, spelled, found[begin:]) == text.replace(SPACE, " ") if same_col and text is not None else None)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, np.int32)), mask=texts.is_null())
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], names=["ids", "same"])
 
     found = docs.withColumn("_encoded", encoded(F.col(text_col))).withColumn(ids_col, F.col("_encoded.ids"))
     return (found.withColumn(same_col, F.col("_encoded.same")) if same_col else found).drop("_encoded")

@@ -29,6 +29,11 @@ SHORT = 64
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6
 
 
+def one_of(chars: set[str]) -> str:
+    """Pattern of one of the characters."""
+    return f"[{''.join(map(re.escape, sorted(chars)))}]" if chars else "(?!)"
+
+
 class Memory(dict):
     """Results by argument; forgets all when full, so that it stays bounded."""
 
@@ -54,6 +59,7 @@ class Pieces:
         self.merges = proto.trainer_spec.model_type == proto.trainer_spec.BPE
         self.texts = [p.piece for p in proto.pieces]
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (NORMAL, USER)}
+        self.sizes = [len(text) for text in self.texts]
         self.scores = [p.score for p in proto.pieces]
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.bytes = [i for i, p in enumerate(proto.pieces) if p.type == BYTE]
@@ -66,11 +72,16 @@ class Pieces:
         known = set("".join(self.ids))
         if not known <= self.ids.keys():
             raise ValueError("the vocabulary lacks pieces for single characters of its longer pieces")
-        # Where no piece spans the boundaries between words, words can be solved one by one.
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", text) for text in self.ids)
-        inside = "".join(map(re.escape, sorted(known - {SPACE})))
-        word = f"{SPACE}*[{inside}]+|{SPACE}+" if apart else f"[{SPACE}{inside}]+"
-        self.word = re.compile(f"{word}|[^{SPACE}{inside}]+")
+        # Texts are solved in parts that no piece spans: a part may start at a blank mark, or at a sign after letters.
+        signs = {c for c in known if c != SPACE and not c.isalpha()}
+        neighbours = {pair for text in self.ids for pair in zip(text, text[1:])}
+        while joined := {b for a, b in neighbours if b in signs and a not in signs and a != SPACE}:
+            signs -= joined
+        sign, letter, inside = map(one_of, (signs, known - signs - {SPACE}, known | {SPACE}))
+        part = f"{SPACE}*(?:{sign}*{letter}+|{sign}+)|{SPACE}+"
+        if any(b == SPACE != a for a, b in neighbours):
+            part = f"{inside}+"
+        self.word = re.compile(f"{part}|(?:(?!{inside}).)+", re.DOTALL)
 
     def words(self, text: str | None) -> list[str]:
         """Parts of the normalised text that no piece spans, each wholly in or outside the vocabulary."""
