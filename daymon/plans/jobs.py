@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
 from ..functions.measures import exact_sum
-from ..operators import alerts, audit, baselines, completeness, lateness, log, metrics, profiling, reports, sketches
+from ..operators import alerts, audit, baselines, completeness, currency, lateness, log, metrics, profiling, reports, sketches
 from ..operators.metrics import CALENDAR, OBSERVED
 from ..sources import export_feed
 from ..sources.tables import (
@@ -28,6 +28,7 @@ from ..sources.tables import (
     read_audit_log,
     read_monitor_targets,
     read_spend_export,
+    read_table,
     spec_from_target,
 )
 from ..sources.workspace import new_run_dir
@@ -420,6 +421,22 @@ def currency_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.currency_mix(read_ad_spend(spark, tables_dir), ad_spend_spec())
 
 
+def currency_normalized_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily platform totals in BRL, costs in other currencies converted at the day's rate."""
+    rates = read_table(spark, tables_dir, "fx_rates")
+    return currency.normalized_totals(read_ad_spend(spark, tables_dir), rates, ad_spend_spec())
+
+
+def learned_alert_thresholds(spark: SparkSession, tables_dir: str, test_start=dt.date(2025, 1, 1)) -> DataFrame:
+    """Each platform's drop and spike ratio learned from history, tried on later days."""
+    return reports.learned_thresholds(day_over_day_calendar(spark, tables_dir), ad_spend_spec(), test_start)
+
+
+def violation_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five campaigns that moved each alerted platform total most."""
+    return reports.violation_drivers(read_ad_spend(spark, tables_dir), ad_spend_spec())
+
+
 # -------------------------------------------------------------- sketches
 
 
