@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
 from ..functions.measures import exact_sum
-from ..operators import alerts, audit, baselines, completeness, currency, lateness, log, metrics, profiling, reports, sketches
+from ..operators import alerts, audit, baselines, completeness, currency, lateness, log, metrics, profiling, reports, scorecard, sketches
 from ..operators.metrics import CALENDAR, OBSERVED
 from ..sources import export_feed
 from ..sources.tables import (
@@ -437,6 +437,11 @@ def violation_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.violation_drivers(read_ad_spend(spark, tables_dir), ad_spend_spec())
 
 
+def monthly_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data quality of each platform by month, to see which feeds get worse."""
+    return scorecard.monthly_scorecard(read_ad_spend(spark, tables_dir), ad_spend_spec())
+
+
 # -------------------------------------------------------------- sketches
 
 
