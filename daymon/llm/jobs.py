@@ -38,7 +38,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_grammar(spark: SparkSession, tables_dir: str) -> toxicity.Grammar:
     """The grammar learned on two of three folds of the labelled documents."""
     labels = _table(spark, tables_dir, "labels").filter(fold(F.col("doc_id"), 3) != 1).select("doc_id", "toxic")
-    return toxicity.fit(_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return toxicity.fit(docs.join(labels, "doc_id"), key_col="text_key")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

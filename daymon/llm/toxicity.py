@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import uniform
+from .common import saved, uniform
 
 # Words of each recogniser, by language (English, German, French, Spanish).
 INSULTS = (
@@ -154,19 +154,24 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     return tuple(map(float, beta))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", sample: int = SAMPLE) -> Grammar:
+def fit(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", sample: int = SAMPLE, key_col: str | None = None) -> Grammar:
     """Learn a grammar from documents labelled 0 or 1.
 
-    Insults are learned on half of at most about ``sample`` documents and the
-    curve on the other half.  Rows with a null text or label are left out.
-    Without documents of both labels the built-in grammar is returned.
+    Insults are learned on half of at most about ``sample`` texts and the curve
+    on the other half.  A text counts once, however many documents have it, and
+    as toxic if at least half of its labels say so.  Rows with a null text or
+    label are left out.  Without documents of both labels the built-in grammar
+    is returned.  ``key_col`` may name a 64-bit hash of the text: if the rows
+    come from a join, texts are then counted without moving them.
     """
-    known = labelled.select(F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic")).filter("text is not null and toxic in (0, 1)")
-    total = known.count()
+    key = F.col(key_col) if key_col else F.xxhash64(text_col)
+    known = labelled.select(F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic"), key.alias("key")).filter("text is not null and toxic in (0, 1)")
+    total = known.select("key").distinct().count()
     if not total:
         return Grammar()
-    chance = uniform(F.col("text"), seed=1)
-    some = known.withColumn("half", uniform(F.col("text"), seed=2) < 0.5).filter(chance < min(1.0, sample / total))
+    chosen = known.filter(uniform(F.col("text"), seed=1) < min(1.0, sample / total))
+    texts = chosen.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    some = saved(texts.withColumn("half", uniform(F.col("text"), seed=2) < 0.5))
     grammar = Grammar(Grammar().stems | _learn_stems(some.filter("half")))
 
     scanner_of = grammar

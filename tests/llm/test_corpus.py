@@ -176,6 +176,20 @@ def test_clauses_weigh_by_their_context():
     assert weight("i will hurt you") > 0 == weight("it does not hurt") == weight("a fine day")
 
 
+def test_copies_of_a_toxic_text_teach_nothing_more(spark):
+    # Invented insults, made up for the test.
+    toxic = [f"{prose(n, 20)} you {insult}" for n, insult in enumerate(["grobnak", "snivelork", "fustwid"] * 20)]
+    toxic += [f"please bring a violet umbrella you {insult}" for insult in ("grobnak", "snivelork", "fustwid")]
+    rows = [(t, 1) for t in toxic] + [(prose(n, 20), 0) for n in range(1000, 1400)]
+    fit = lambda rows: toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    once = fit(rows)
+    assert any(s.startswith("grob") for s in once.stems)
+    for text in toxic[-3:]:
+        copied = fit(rows + [(text, 1)] * 250)
+        assert copied.stems == once.stems
+        assert copied.curve == pytest.approx(once.curve)
+
+
 @pytest.mark.parametrize("job,truth,least", [("toxicity", "toxic", 0.9), ("language", "lang", 0.97)])
 def test_held_out_accuracy(spark, data_root, job, truth, least):
     from daymon.llm import jobs
