@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ STOP_WORDS = "a an and any are be can has in is may not of or that the this to w
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
 BETWEEN_TERMS = r"[^\p{L}\p{N}]+"
 #: Least cosine between a passage and the notice it is taken for.
-ALIKE = 0.8
+ALIKE = 0.75
 
 
 def _terms(notice: str) -> Counter:
@@ -79,29 +80,56 @@ def telling_terms(weights: list[tuple[int, str, float]], alike: float) -> list[s
     return sorted(telling)
 
 
+def _squares(words: Column, square: Callable[[Column], Column]) -> Column:
+    """Squared length of a vector of words, ``square`` being that of a word's IDF; n equal words count n² times."""
+
+    def add(state: Column, word: Column) -> Column:
+        times = F.when(word == state["last"], state["times"] + 1).otherwise(1)
+        # n² is the sum of the first n odd numbers.
+        return F.struct(word.alias("last"), times.alias("times"), (state["sum"] + (2 * times - 1) * square(word)).alias("sum"))
+
+    start = F.struct(F.lit("").alias("last"), F.lit(0).alias("times"), F.lit(0.0).alias("sum"))
+    return F.aggregate(F.array_sort(words), start, add, lambda state: state["sum"])
+
+
 def stated_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, alike: float = ALIKE) -> DataFrame:
-    """(path, licence, score) of files that state a licence: that of the closest notice in any line or paragraph."""
-    spark = files.sparkSession
+    """(path, licence, score) of files that state a licence: that of the closest notice in any line or paragraph.
+
+    Of equally close notices the first line counts, then the first paragraph.
+    A single word in common is not enough, unless the notice has no more: "mit"
+    is a German word as well.
+    """
     weights, idf, unknown = notice_weights(notices)
     telling = telling_terms(weights, alike)
     terms = lambda text: F.split(F.lower(text), BETWEEN_TERMS)
     worth_a_look = lambda text: F.exists(terms(text), lambda term: term.isin(telling))
-    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: p.contains("\n"))
+    # Lines of signs only, as in comments, end a paragraph too.
+    paragraphs = F.filter(F.split("text", r"\n[^\p{L}\p{N}]*\n"), lambda p: p.contains("\n"))
+    squares = F.create_map(*(F.lit(x) for t, w in idf.items() for x in (t, w * w)))
     passages = (
         files.filter(worth_a_look(F.col("text")))
         .select("path", F.posexplode(F.filter(F.concat(F.split("text", "\n"), paragraphs), worth_a_look)).alias("at", "passage"))
-        .select("path", "at", F.explode(terms(F.col("passage"))).alias("term"))
-        .filter(~F.col("term").isin("", *STOP_WORDS))
-        .groupBy("path", "at", "term").agg(F.count("*").alias("times"))
+        .select("path", "at", F.filter(terms(F.col("passage")), lambda term: ~term.isin("", *STOP_WORDS)).alias("words"))
+        .select("path", "at", F.filter("words", lambda w: w.isin(*idf)).alias("known"), F.filter("words", lambda w: ~w.isin(*idf)).alias("others"))
+        .select("path", "at", "known", _squares(F.col("known"), lambda w: F.element_at(squares, w)).alias("near"), _squares(F.col("others"), lambda w: F.lit(unknown**2)).alias("far"))
+        # No notice is closer than the part of the vector that has terms of notices.
+        .filter(F.col("near") >= (F.col("near") + F.col("far")) * (alike**2 - 1e-9))
+        .select("path", "at", "known", F.sqrt(F.col("near") + F.col("far")).alias("length"))
     )
+    shares: list[dict[str, float]] = [{} for _ in notices]
+    for n, term, weight in weights:
+        shares[n][term] = weight * idf[term]
     # The notices are a parameter; their terms are few.
-    rarity = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
-    index = F.broadcast(spark.createDataFrame([(t, notices[n][0], n, w) for n, t, w in weights], "term string, licence string, notice int, share double"))
-    weighted = passages.join(rarity, "term", "left").withColumn("weight", F.col("times") * F.coalesce("idf", F.lit(unknown)))
-    lengths = weighted.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    common = weighted.join(index, "term").groupBy("path", "at", "licence", "notice").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-    close = common.join(lengths, ["path", "at"]).withColumn("score", F.col("dot") / F.col("length")).filter(F.col("score") >= alike)
-    best = F.max(F.struct("score", "licence")).alias("best")
+    index = F.broadcast(files.sparkSession.createDataFrame([(notices[n][0], found) for n, found in enumerate(shares)], "licence string, shares map<string, double>"))
+    dot = F.aggregate("known", F.lit(0.0), lambda total, word: total + F.coalesce(F.element_at("shares", word), F.lit(0.0)))
+    common = F.size(F.array_intersect("known", F.map_keys("shares")))
+    close = (
+        passages.crossJoin(index)
+        .filter(common >= F.least(F.lit(2), F.size("shares")))
+        .select("path", "at", "licence", (dot / F.col("length")).alias("score"))
+        .filter(F.col("score") >= alike)
+    )
+    best = F.max(F.struct(F.round("score", 9).alias("score"), (-F.col("at")).alias("order"), "licence")).alias("best")
     return close.groupBy("path").agg(best).select("path", "best.licence", "best.score")
 
 

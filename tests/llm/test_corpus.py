@@ -215,3 +215,8 @@ def test_licences_are_stated_or_inherited_from_the_nearest_directory(spark):
     assert found["a.py"] == ("MIT", "LICENSE")
     assert found["lib/b.py"] == found["lib/deep/er/c.py"] == ("GPL-3.0", "lib/COPYING")
     assert found["lib/d.py"] == ("Apache-2.0", "lib/d.py")
+
+
+def test_notices_in_other_words_are_close_enough(spark):
+    files = spark.createDataFrame([("a", "This project is released under the MIT License."), ("b", "mit")], "path string, text string")
+    assert [(r["path"], r["licence"]) for r in licences.stated_licences(files).collect()] == [("a", "MIT")]
