@@ -220,3 +220,23 @@ def test_licences_are_stated_or_inherited_from_the_nearest_directory(spark):
 def test_notices_in_other_words_are_close_enough(spark):
     files = spark.createDataFrame([("a", "This project is released under the MIT License."), ("b", "mit")], "path string, text string")
     assert [(r["path"], r["licence"]) for r in licences.stated_licences(files).collect()] == [("a", "MIT")]
+
+
+def test_standard_headers_and_licence_files_are_recognised(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY."
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+    )
+    texts = [
+        ("GPL-3.0", gnu.format("")), ("AGPL-3.0", gnu.format("Affero ")),
+        ("GPL-3.0", "# x.py - a tool\n#\n# " + gnu.format("").replace("\n", "\n# ") + "\nx = 1"),
+        ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+        ("MIT", "Licensed under the MIT License."), ("MIT", "This project is released under the MIT License."), ("MIT", mit),
+        ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+        (None, "mit"), (None, "See the license for details."), (None, "This work is licensed under the\nterms below."), (None, "Version 2.0"),
+    ]
+    files = spark.createDataFrame([(f"{n}/a", text) for n, (_, text) in enumerate(texts)], "path string, text string")
+    found = {r["path"]: r["licence"] for r in licences.file_licences(files).collect()}
+    assert [found[f"{n}/a"] for n in range(len(texts))] == [licence for licence, _ in texts]
