@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -74,12 +75,12 @@ def _cluster(vectors: np.ndarray, count: int) -> np.ndarray:
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit centroids on documents with a known language.
 
-    Uses at most about ``PER_LANGUAGE`` texts of each language and ``SAMPLE``
-    in all, chosen by hash.  Rows with a null language, or a text without
-    letters, are left out.
+    Uses at most ``PER_LANGUAGE`` different texts of each language and
+    ``SAMPLE`` in all, chosen by hash; copies of a text count once.  Rows with a
+    null language, or a text without letters, are left out.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(r"lang is not null and text rlike '\\p{L}'")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros(PLACES), np.zeros((0, PLACES)), np.zeros(0, int), np.zeros(0))
     each = min(PER_LANGUAGE, SAMPLE // len(sizes))
@@ -88,9 +89,13 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             packed = [np.minimum(ngram_counts(t), 1 << 24).astype(np.float32).tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "counts": packed})
+            yield pd.DataFrame({"lang": batch["lang"], "chance": batch["chance"], "counts": packed})
 
-    rows = known.filter(uniform(F.col("text"), seed=3) < share[F.col("lang")]).mapInPandas(counted, "lang string, counts binary").collect()
+    chance = uniform(F.col("text"), seed=3)
+    texts = known.filter(chance < share[F.col("lang")]).dropDuplicates(["lang", "text"]).withColumn("chance", chance)
+    found = sorted(texts.mapInPandas(counted, "lang string, chance double, counts binary").collect(), key=lambda r: (r["lang"], r["chance"]))
+    # The hash chooses about as many texts as wanted, now and then a few more.
+    rows = [r for _, some in groupby(found, key=lambda r: r["lang"]) for r in islice(some, each)]
     langs = np.array([r["lang"] for r in rows])
     counts = np.sqrt(np.stack([np.frombuffer(r["counts"], np.float32) for r in rows]))
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1

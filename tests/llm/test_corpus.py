@@ -190,6 +190,13 @@ def test_copies_of_a_toxic_text_teach_nothing_more(spark):
         assert copied.curve == pytest.approx(once.curve)
 
 
+def test_copies_of_a_text_leave_its_language_as_it_is(spark):
+    rows = [(prose(n, 20), "en") for n in range(20)] + [(prose(n, 20)[::-1], "xx") for n in range(20)]
+    once, copied = (languages.fit(spark.createDataFrame(rows + rows[:1] * more, "text string, lang string")) for more in (0, 200))
+    assert np.allclose(once.idf, copied.idf)
+    assert np.allclose(once.centroids, copied.centroids)
+
+
 @pytest.mark.parametrize("job,truth,least", [("toxicity", "toxic", 0.9), ("language", "lang", 0.97)])
 def test_held_out_accuracy(spark, data_root, job, truth, least):
     from daymon.llm import jobs
