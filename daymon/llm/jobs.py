@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import encoding, languages, mixing, near_duplicates, neighbours, quality, repeated_passages, toxicity
+from . import encoding, filter_audit, jaccard_groups, languages, mixing, near_duplicates, neighbours, quality, repeated_passages, toxicity
 from . import token_counts as counting
 from .common import fold
 
@@ -92,3 +92,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = languages.fit(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), languages.language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def shingle_set_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return jaccard_groups.jaccard_groups(_table(spark, tables_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source under every order of them."""
+    return filter_audit.audit_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
