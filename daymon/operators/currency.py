@@ -11,19 +11,25 @@ from ..spec import MonitorSpec
 from ._common import allowed_filter
 
 
-def rate_periods(rates: DataFrame) -> DataFrame:
-    """One rate per currency and period: ``since`` a day, ``until`` before the next day with a rate.
-
-    Of several rates for a day the one published last counts; rates without a
-    value never do.
+def rates_as_of(wanted: DataFrame, rates: DataFrame) -> DataFrame:
+    """The latest rate up to each wanted day: one row per (``currency``, ``day``) with its ``rate``.
+
+    Wanted days and published rates are sorted together and the last rate is
+    carried forward.  Of several rates for a day the one published last counts;
+    rates without a value never do.  Currencies are in small letters.  Wanted
+    days are first reduced to one row each, so a currency that most rows are in
+    has no more rows here than the calendar has days.
     """
     daily = (
         rates.where(F.col("brl_per_unit").isNotNull())
-        .groupBy(F.lower("currency").alias("currency"), F.col("rate_date").alias("since"))
+        .groupBy(F.lower("currency").alias("currency"), F.col("rate_date").alias("day"))
         .agg(F.max_by("brl_per_unit", F.struct("published_at", "rate_id")).alias("rate"))
     )
-    following = F.lead("since").over(Window.partitionBy("currency").orderBy("since"))
-    return daily.withColumn("until", following)
+    asked = wanted.select("currency", "day").distinct().select("currency", "day", F.lit(None).cast("double").alias("rate"), F.lit(True).alias("asked"))
+    timeline = asked.unionByName(daily.withColumn("asked", F.lit(False)))
+    # The frame takes in all rows of the same day, so a rate counts from its own day on.
+    carried = F.last("rate", ignorenulls=True).over(Window.partitionBy("currency").orderBy("day"))
+    return timeline.withColumn("rate", carried).where("asked").drop("asked")
 
 
 def normalized_totals(df: DataFrame, rates: DataFrame, spec: MonitorSpec, base: str = "brl", currency_col: str = "currency") -> DataFrame:
@@ -36,12 +42,10 @@ def normalized_totals(df: DataFrame, rates: DataFrame, spec: MonitorSpec, base:
         df.where(allowed_filter(spec.dimension_col, spec))
         .groupBy(as_day(spec.date_col).alias("day"), F.col(spec.dimension_col).alias("dimension"), F.lower(currency_col).alias("currency"))
         .agg(exact_sum(spec.measure_col, exact=spec.exact_sums).alias("total"), F.count(spec.measure_col).alias("costs"))
-        .alias("t")
     )
-    period = rate_periods(rates).alias("r")
-    in_period = (F.col("t.day") >= F.col("r.since")) & (F.col("r.until").isNull() | (F.col("t.day") < F.col("r.until")))
-    rate = F.when(F.col("t.currency") == base, F.lit(1.0)).otherwise(F.col("r.rate"))
-    converted = by_currency.join(period, (F.col("t.currency") == F.col("r.currency")) & in_period, "left").select(
+    days = df.select(F.lower(currency_col).alias("currency"), as_day(spec.date_col).alias("day"))
+    rate = F.when(F.col("currency") == base, F.lit(1.0)).otherwise(F.col("rate"))
+    converted = by_currency.join(rates_as_of(days, rates), ["currency", "day"], "left").select(
         "day", "dimension", (F.col("total") * rate).alias("amount"), F.when(rate.isNull(), F.col("costs")).otherwise(0).alias("unconverted")
     )
     return converted.groupBy("day", "dimension").agg(

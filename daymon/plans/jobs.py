@@ -12,14 +12,16 @@ example report window.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
 from ..functions.measures import exact_sum
-from ..operators import alerts, audit, baselines, completeness, currency, lateness, log, metrics, profiling, reports, scorecard, sketches
+from ..operators import alerts, audit, baselines, cleaning, completeness, currency, lateness, log, metrics, profiling, reports, scorecard, sketches
 from ..operators.metrics import CALENDAR, OBSERVED
 from ..sources import export_feed
 from ..sources.tables import (
@@ -206,7 +208,7 @@ def scheduled_daily_run(
     if not found:
         raise ValueError(f"no monitor target {target_id}")
     spec = spec_from_target(found[0])
-    source = monitored_sources(spark, tables_dir)[(spec.dataset, spec.table_name)]
+    source = monitored_source(spark, tables_dir, spec)
     path = log_path or os.path.join(new_run_dir(spark, "scheduled"), "audit_log")
     result = runs.scheduled_run(spark, source, spec, path, run_instant, fail=False)
     return result.updates
@@ -223,12 +225,31 @@ def multi_target_monitor_run(
     """Backfill every active target with its own settings; returns the update rows."""
     targets = load_targets(read_monitor_targets(spark, tables_dir), active_only=True)
     specs = [spec_from_target(t) for t in targets]
-    sources = monitored_sources(spark, tables_dir)
+    sources = {(sp.dataset, sp.table_name): monitored_source(spark, tables_dir, sp) for sp in specs}
     path = log_path or os.path.join(new_run_dir(spark, "targets"), "audit_log")
     result = runs.run_targets(spark, sources, specs, path, start, end, run_ts, fail=False)
     return result.updates
 
 
+def named_tables_monitor_run(
+    spark: SparkSession, tables_dir: str, settings: str | None = None, run_ts=RUN_TS, log_path: str | None = None
+) -> DataFrame:
+    """Backfill every table that a settings file names over its whole history; returns the update rows.
+
+    ``settings`` is a JSON file in any store that Spark reads: a list of objects
+    with the keys of the targets table, of which only the table and its columns
+    are required.  The default names three tables of a shop.
+    """
+    if settings is None:
+        text = files(__package__).joinpath("settings", "shop_targets.json").read_text()
+    else:
+        text = spark.read.text(settings, wholetext=True).first()[0]
+    specs = [MonitorSpec(**target) for target in json.loads(text)]
+    monitors = [(monitored_source(spark, tables_dir, spec), spec) for spec in specs]
+    path = log_path or os.path.join(new_run_dir(spark, "named-tables"), "audit_log")
+    return runs.run_history(spark, monitors, path, run_ts, fail=False).updates
+
+
 def monitored_sources(spark: SparkSession, tables_dir: str) -> dict:
     """The monitored tables by (dataset, table_name), in the columns their targets name.
 
@@ -255,7 +276,7 @@ def monitored_sources(spark: SparkSession, tables_dir: str) -> dict:
 def monitored_source(spark: SparkSession, tables_dir: str, spec: MonitorSpec) -> DataFrame:
     """The table a spec monitors: a known one, or else the folder's table of that name."""
     known = monitored_sources(spark, tables_dir).get((spec.dataset, spec.table_name))
-    return spark.read.parquet(f"{tables_dir}/{spec.table_name}.parquet") if known is None else known
+    return read_table(spark, tables_dir, spec.table_name) if known is None else known
 
 
 # ------------------------------------------------------------------- log
@@ -328,10 +349,9 @@ def violation_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per active target: latest source day, latest logged day, and the lag."""
-    sources = monitored_sources(spark, tables_dir)
     specs = [spec_from_target(t) for t in load_targets(read_monitor_targets(spark, tables_dir))]
     return alerts.monitor_freshness(
-        [(sources[(sp.dataset, sp.table_name)], sp) for sp in specs], read_audit_log(spark, tables_dir)
+        [(monitored_source(spark, tables_dir, sp), sp) for sp in specs], read_audit_log(spark, tables_dir)
     )
 
 
@@ -427,6 +447,18 @@ def currency_normalized_totals(spark: SparkSession, tables_dir: str) -> DataFram
     return currency.normalized_totals(read_ad_spend(spark, tables_dir), rates, ad_spend_spec())
 
 
+def clean_spend_audit(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Statuses of clean spend beside those of the raw rows, to tell data errors from real changes.
+
+    Clean rows and quarantine are written to ``out_path``, by default a new
+    folder in the shared one.
+    """
+    spend, spec = read_ad_spend(spark, tables_dir), ad_spend_spec()
+    path = out_path or os.path.join(new_run_dir(spark, "clean-spend"), "ad_spend_clean")
+    cleaning.write_clean(cleaning.judged_rows(spend, read_table(spark, tables_dir, "fx_rates"), spec), path)
+    return cleaning.false_alarms(spend, cleaning.read_clean(spark, path), spec)
+
+
 def learned_alert_thresholds(spark: SparkSession, tables_dir: str, test_start=dt.date(2025, 1, 1)) -> DataFrame:
     """Each platform's drop and spike ratio learned from history, tried on later days."""
     return reports.learned_thresholds(day_over_day_calendar(spark, tables_dir), ad_spend_spec(), test_start)

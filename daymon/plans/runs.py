@@ -3,26 +3,28 @@
 Every run computes its update rows as one lazy plan, upserts them into the
 stored log in one write, and only then evaluates the gate, so the log is
 written even when the gate fails.  Runs are idempotent: repeating one with
-the same run time leaves the stored log unchanged.
+the same run time leaves the stored log unchanged.  ``log_path`` is a path or
+the name of a catalog table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import check_range, days_in, report_day, run_timestamp, to_date, utc_instant
+from ..functions.dates import as_day, check_range, days_in, report_day, run_timestamp, to_date, utc_instant
 from ..operators._common import broadcast_if_bounded
 from ..operators.alerts import DataQualityError, gate_check, summary_dict
 from ..operators.audit import audit_rows, audit_rows_for_days, daily_audit, range_audit
 from ..operators.lateness import stale_log_days
-from ..operators.log import read_log, upsert_log
-from ..sources.workspace import path_exists
-from ..spec import LOG_COLUMNS, MonitorSpec
+from ..operators.log import create_log, read_log, table_exists, upsert_log
+from ..spec import LOG_COLUMNS, LOG_SCHEMA, MonitorSpec
 
 log = logging.getLogger(__name__)
 
@@ -159,7 +161,7 @@ def resume_backfill(
     """
     s, e = check_range(start, end)
     ts = run_timestamp(run_ts)
-    if path_exists(spark, log_path):
+    if table_exists(spark, log_path):
         done = days_written_by_run(read_log(spark, log_path, s, e), spec, s, e, ts)
         cal = spark.range(days_in(s, e)).select(F.date_add(F.lit(s), F.col("id").cast("int")).alias("day"))
         remaining = cal.join(broadcast_if_bounded(done, days_in(s, e)), "day", "left_anti")
@@ -223,3 +225,53 @@ def run_targets(
     for p in parts[1:]:
         updates = updates.unionByName(p)
     return _finish(spark, updates, log_path, [(sp, e) for sp in specs], include_gaps, fail, keys_unique=False)
+
+
+def run_history(
+    spark: SparkSession,
+    monitors: list[tuple[DataFrame, MonitorSpec]],
+    log_path: str,
+    run_ts=None,
+    keep_empty_days: bool = False,
+    include_gaps: bool = False,
+    fail: bool = True,
+) -> RunResult:
+    """Backfill several tables, each over its whole history, in one log write.
+
+    The first and last day of every table come from one job.  Days before a
+    table's first count as missing.  A table without a dated row has no history
+    and is left out.  Each table is gated on its last day.
+    """
+    ts = run_timestamp(run_ts)
+    spans = [
+        source.agg(F.min(as_day(spec.date_col)).alias("first"), F.max(as_day(spec.date_col)).alias("last")).select(F.lit(i).alias("i"), "*")
+        for i, (source, spec) in enumerate(monitors)
+    ]
+    if not spans:
+        raise ValueError("no tables to monitor")
+    found = {r["i"]: r for r in reduce(DataFrame.unionByName, spans).collect() if r["first"] is not None}
+    parts = [audit_rows(*monitors[i], r["first"], r["last"], ts, keep_empty_days) for i, r in sorted(found.items())]
+    updates = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], LOG_SCHEMA)
+    return _finish(spark, updates, log_path, [(monitors[i][1], r["last"]) for i, r in sorted(found.items())], include_gaps, fail, keys_unique=False)
+
+
+def run_together(
+    spark: SparkSession, monitors: list[tuple[DataFrame, MonitorSpec]], log_path: str, start, end, run_ts=None, at_once: int = 8
+) -> RunResult:
+    """Backfill several tables as monitors of their own that write to one log at the same time.
+
+    Each monitor rewrites only its own table's partitions.  All of them write
+    before a failed gate is reported; check ``passed`` or call
+    ``raise_for_status``.  Two monitors of the same table are an error.
+    """
+    names = [(spec.dataset, spec.table_name) for _, spec in monitors]
+    if not names or len(set(names)) < len(names):
+        raise ValueError("name each monitored table once")
+    if not table_exists(spark, log_path):
+        create_log(spark, log_path)
+    ts = run_timestamp(run_ts)
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(run_monitor, spark, df, spec, log_path, start, end, ts, backfill=True, fail=False) for df, spec in monitors]
+        done = [run.result() for run in runs]
+    updates = reduce(DataFrame.unionByName, (result.updates for result in done))
+    return RunResult(updates=updates, log=read_log(spark, log_path), gates=[gate for result in done for gate in result.gates])

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.measures import combine, exact_parts
 from ..operators.log import upsert_table
+from ..sources.workspace import scratch_copies
 from ..operators.metrics import source_rows
 from ..sources.export_feed import LINE_KEY, VALID, classify_lines
 from ..spec import MonitorSpec
@@ -33,7 +34,8 @@ MONTH_COL = "month"
 def upsert_by_month(batch: DataFrame, path: str, keys, columns) -> None:
     """Upsert ``batch`` into a month-partitioned table at ``path``."""
     with_month = batch.select(*columns).withColumn(MONTH_COL, F.date_format("day", "yyyy-MM"))
-    upsert_table(batch.sparkSession, with_month, path, keys, (*columns, MONTH_COL), MONTH_COL, with_month.schema)
+    with scratch_copies(batch.sparkSession) as copied:
+        upsert_table(batch.sparkSession, copied(with_month), path, keys, (*columns, MONTH_COL), MONTH_COL, with_month.schema)
 
 
 def stored_schema(columns) -> T.StructType:

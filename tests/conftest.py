@@ -51,7 +51,7 @@ def tmp_dir():
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("ad_spend", "spend_export", "audit_log", "monitor_targets", "fx_rates"):
+    for t in ("ad_spend", "spend_export", "audit_log", "monitor_targets", "fx_rates", "orders", "lineitem", "events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
