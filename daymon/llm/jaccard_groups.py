@@ -185,7 +185,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, words: int = 4, id_col: s
         texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
         texts = texts.join(broadcast_if_few(left.select("text_key"), FEW), "text_key", "left_semi")
 
-    tokens = _shingles(texts, words, 1.0).distinct()
+    tokens = _shingles(texts.dropDuplicates(["text_key"]), words, 1.0)
     often = tokens.groupBy("token").agg(F.count("*").alias("often")).filter("often > 1")
     sets = saved(_ordered(tokens.join(often, "token").join(left.select("key", "n"), "key"), percent))
     groups = saved(connected_components(_links(sets, percent)).toDF("key", "part"))

@@ -111,19 +111,28 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return pairs.union(meeting.select(F.array_min("ids").alias("a"), F.explode("ids").alias("b")).filter("a != b"))
 
 
+def _groups(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(id, text_key, fp) of every document, and (fp, part, component_id) of every fingerprint."""
+    text = F.col(text_col)
+    marked = saved(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), fingerprints(text, shingle_words).alias("fp")))
+    prints = saved(marked.groupBy("fp").agg(F.min("id").alias("id")))
+    linked = connected_components(fingerprint_links(prints.select("fp", F.col("fp").alias("id")))).toDF("fp", "part")
+    parts = saved(prints.join(linked, "fp", "left").withColumn("part", F.coalesce("part", "fp")))
+    least = parts.groupBy("part").agg(F.min("id").alias("component_id"))
+    return marked, parts.join(least, "part").select("fp", "part", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``fingerprint`` (bigint) and ``component_id``.
 
     ``component_id`` is the smallest id reachable over links of at most two
     bits, the document's own included.  Texts without words, nulls included,
     have fingerprint 0 and are grouped like any other.  Rows that repeat an id
-    give repeated rows.  A document with a null id gets the smallest id of its
-    group, null if the group has none.  No documents give no rows.
+    give repeated rows.  A document with a null id links others like any other
+    and gets the smallest id of its group, null if the group has none.  No
+    documents give no rows.
     """
-    marked = saved(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fp")))
-    prints = saved(marked.groupBy("fp").agg(F.min("id").alias("id")))
-    groups = connected_components(fingerprint_links(prints.filter("id is not null")))
-    labels = prints.join(groups, "id", "left").select("fp", F.coalesce("component", "id").alias("component_id"))
+    marked, labels = _groups(docs, shingle_words, id_col, text_col)
     return marked.join(labels, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 
 
@@ -131,10 +140,12 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, id_col: str = "d
     """The documents without their near-duplicates, with their columns unchanged.
 
     Of each group the document with the smallest id stays, once if its row is
-    repeated.  Documents without an id all stay.
+    repeated; documents without an id come last.  Different texts that share an
+    id are different documents.
     """
-    groups = near_duplicate_groups(docs, shingle_words, id_col, text_col)
-    leaders = groups.filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
-    packed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"))
-    kept = packed.filter("id is not null").join(leaders, "id", "left_semi").dropDuplicates(["id"])
-    return kept.select("doc.*").union(packed.filter("id is null").select("doc.*"))
+    marked, labels = _groups(docs, shingle_words, id_col, text_col)
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("first")
+    leaders = marked.join(labels, "fp").groupBy("part").agg(first).select(F.col("first.id").alias("_id"), F.col("first.text_key").alias("_text_key"))
+    packed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    led = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text_key"))
+    return packed.join(leaders, led, "left_semi").dropDuplicates(["id", "text_key"]).select("doc.*")

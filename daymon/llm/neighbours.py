@@ -10,8 +10,8 @@ are first turned by one random rotation, after which the columns read so far
 behave like a random sample of all: the cosine over the columns still unread is
 close to the cosine over those read, with a spread known from their numbers.  A
 vector is dropped as soon as reaching the query's bar would need an improbable
-cosine.  Survivors are measured exactly.  The bar is the k-th best score among
-a sample of all rows, which the k nearest must reach.
+cosine.  Survivors are measured exactly.  The bar comes from a sample of all
+rows: a score that some more than k rows of the visited lists reach.
 
 Large lists are split into cells of bounded numbers of rows and queries.
 """
@@ -36,6 +36,8 @@ RECALL = 0.97
 #: Standard deviations above which a cosine counts as improbable.
 DEVIATIONS = 2.5
 COLUMNS = 16
+#: Sampled rows beyond k that reach the bar, since a few rows may be dropped by mistake.
+SPARE = 5
 
 
 def _stack(vectors: pd.Series) -> np.ndarray:
@@ -48,11 +50,17 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _closest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The closest centroid of each vector, some vectors at a time."""
+    half = (centroids**2).sum(axis=1) / 2
+    return np.concatenate([(vectors[at : at + 1024] @ centroids.T - half).argmax(axis=1) for at in range(0, len(vectors), 1024)])
+
+
 def _centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """K-means from evenly spaced rows of the sample."""
     found = sample[np.linspace(0, len(sample) - 1, count).astype(int)]
     for _ in range(8):
-        own = np.argmax(sample @ found.T - (found**2).sum(axis=1) / 2, axis=1)
+        own = _closest(sample, found)
         sizes = np.bincount(own, minlength=count)
         sums = np.zeros_like(found)
         np.add.at(sums, own, sample)
@@ -121,12 +129,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         picked = rows.orderBy("id").limit(SAMPLE).toPandas().drop_duplicates("id")
     sample_ids, sample = picked["id"].to_numpy(), _stack(picked["vector"])
     centroids = _centroids(sample, lists)
+    sample_lists = _closest(sample, centroids)
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0]
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
-            near = _stack(batch["vector"]) @ centroids.T - (centroids**2).sum(axis=1) / 2
-            yield batch.assign(list=near.argmax(axis=1).astype("int32"))
+            yield batch.assign(list=_closest(_stack(batch["vector"]), centroids).astype("int32"))
 
     kind = vectors.schema[vector_col].dataType.simpleString()
     located = saved(rows.mapInPandas(placed, f"id long, vector {kind}, list int"))
@@ -141,19 +149,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                 some = batch.iloc[first : first + 256]
                 vectors = _stack(some["vector"])
                 order = np.argsort(-(vectors @ centroids.T), axis=1, kind="stable")[:, :visits]
-                near, scores = [], []
-                for own, vector, close in zip(some["id"], vectors, vectors @ sample.T, strict=True):
-                    close[sample_ids == own] = -np.inf
-                    leading = np.argpartition(-close, min(k, len(close)) - 1)[:k]
+                bars = []
+                for own, vector, close, seen in zip(some["id"], vectors, vectors @ sample.T, order, strict=True):
+                    visited = np.zeros(lists, bool)
+                    visited[seen] = True
+                    close[(sample_ids == own) | ~visited[sample_lists]] = -np.inf
+                    leading = np.argpartition(-close, min(k + SPARE, len(close)) - 1)[: k + SPARE]
                     leading = leading[close[leading] > -np.inf]
-                    near.append(sample_ids[leading])
-                    scores.append(exact_scores(sample[leading], vector))
-                bars = [s.min() if len(s) == k else -np.inf for s in scores]
-                yield some.assign(lists=list(order.astype("int32")), bar=bars, near=near, scores=scores)
+                    bars.append(exact_scores(sample[leading], vector).min() if len(leading) == k + SPARE else -np.inf)
+                yield some.assign(lists=list(order.astype("int32")), bar=bars)
 
-    wanted = saved(queries.mapInPandas(visiting, f"id long, vector {kind}, lists array<int>, bar double, near array<long>, scores array<double>"))
+    wanted = saved(queries.mapInPandas(visiting, f"id long, vector {kind}, lists array<int>, bar double"))
     asked = wanted.select("id", "vector", "bar", F.explode("lists").alias("list"))
-    sampled = wanted.select(F.col("id").alias("query_id"), F.inline(F.arrays_zip("near", "scores"))).toDF("query_id", "id", "score")
     # One row per list, of which there are at most LISTS.
     cells = (
         located.groupBy("list").agg(F.ceil(F.count("*") / CELL_ROWS).alias("down"))
@@ -174,7 +181,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     key = ["list", "x", "y"]
     candidates, asking = left.select(*key, "id", "vector"), right.select(*key, "id", "vector", "bar")
     found = candidates.groupBy(key).cogroup(asking.groupBy(key)).applyInPandas(search, empty)
-    return _ranked(found.union(sampled).distinct(), k).select("query_id", "rank", "id", "score")
+    return _ranked(found, k).select("query_id", "rank", "id", "score")
 
 
 def _visits_needed(located: DataFrame, queries: DataFrame, centroids: np.ndarray, k: int) -> int:

@@ -2,7 +2,7 @@
 
 Two histograms describe a text: its characters by class, and its common words
 (the function words that fill a third of ordinary prose).  Each is compared
-with language references, the mean histograms of all ordinary documents of a
+with language references, the usual histograms of all ordinary documents of a
 language, by Jensen-Shannon distance.  Tables, shouting, symbol noise and word
 lists lie far from every reference.  Short texts scatter widely by chance, so
 each comparison counts only from a minimum length on.
@@ -36,6 +36,8 @@ FAR_CHARACTERS, CHANCE_CHARACTERS = 0.12, 1.5
 FAR_WORDS, CHANCE_WORDS = 0.2, 1.0
 #: Characters and words from which on a text is compared.
 LEAST_CHARACTERS, LEAST_WORDS = 300, 50
+#: Different texts that a language needs for a reference, so that none speaks for itself.
+LEAST_TEXTS = 20
 
 
 def _let(value: Column, use) -> Column:
@@ -124,7 +126,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     nearest language reference, null for texts too short to compare.  ``kept``
     is false if the base rule failed or a distance is too large.  References
     are learned from all documents that pass the base rule and name their
-    language; without any, no text is far.  No documents give no rows.
+    language, if it has at least ``LEAST_TEXTS`` different texts; without any,
+    no text is far.  No documents give no rows.
     """
     counted = saved(measures(docs, id_col, text_col, lang_col))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -132,8 +135,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         "*", failed.alias("base_failed"), _shares(F.col("characters"), F.col("length")).alias("by_class"), _shares(F.col("common"), F.col("n_words")).alias("by_word")
     )
     long_enough = rows.filter((F.col("length") >= LEAST_CHARACTERS) & (F.col("n_words") >= LEAST_WORDS) & ~F.col("base_failed") & F.col("lang").isNotNull())
-    mean = lambda name, size: F.array(*(F.avg(F.col(name)[i]) for i in range(size))).alias(name)
-    references = long_enough.groupBy("lang").agg(mean("by_class", len(CLASSES) + 1), mean("by_word", len(COMMON_WORDS) + 1))
+    # Copies of a text count once. The middle share of a class does not follow a few odd texts.
+    texts = long_enough.dropDuplicates(["lang", "length", "n_words", "word_chars", "characters", "common"])
+    middle = F.array(*(F.percentile_approx(F.col("by_class")[i], 0.5, F.lit(1000)) for i in range(len(CLASSES) + 1))).alias("by_class")
+    mean = F.array(*(F.avg(F.col("by_word")[i]) for i in range(len(COMMON_WORDS) + 1))).alias("by_word")
+    references = texts.groupBy("lang").agg(middle, mean, F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
     known = references.agg(F.collect_list(F.struct("by_class", "by_word")).alias("references"))
     nearest = lambda name: F.array_min(F.transform("references", lambda r: js_distance(F.col(name), r[name])))
     # One row that holds a few numbers for each language.

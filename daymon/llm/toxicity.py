@@ -1,12 +1,15 @@
 """Scoring documents for toxicity with a weighted pattern grammar.
 
-A text is read as clauses.  Five small recognisers mark what occurs in a
-clause: an insult, a threat (an announcement followed by a violent verb), a
-target (whom it addresses), a negation, and reported speech.  The composed
-machine walks over the marks and gives the clause a weight: an insult or threat
-counts for more with a target, for little when negated, and for less when it is
-only reported.  A document's score follows from the weights of its clauses, by
-a logistic curve fitted on labelled documents.
+A text is read once, from left to right, as a row of marks: an insult, a word
+that announces a deed, a violent verb, a target, a negation, a verb of saying, a
+quotation mark, the end of a clause.  Small transducers rewrite these marks.
+One turns an announced violent verb into a threat, one weakens what is negated,
+one what stands in quotation marks, and one notes whether a clause addresses
+somebody or tells what was said.  Composed, they are one machine that takes one
+step for each mark.  It gives every clause a weight: insults and threats count
+for more with a target, for little when negated, and for less when they are
+reported.  A document's score follows from the weights of its clauses, by a
+logistic curve fitted on labelled documents.
 
 The insult recogniser knows common insults and learns others from labelled
 documents as word beginnings, since insults are inflected and compounded.
@@ -15,8 +18,10 @@ documents as word beginnings, since insults are inflected and compounded.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -43,12 +48,19 @@ TARGETED, NEGATED, REPORTED = 1.5, 0.2, 0.5
 SAMPLE = 12_000
 #: Beginnings of words that can be learned, in letters, and the least toxic documents that show one.
 SHORTEST, LONGEST, LEAST = 4, 10, 3
-#: Learned beginnings at most; the strongest are kept.
-LEXICON = 5_000
 #: Least weight of a learned beginning.
 SURE = 1.2
-#: Marks that end a clause.
-ENDS = ".!?;:\n"
+#: Weight of a threat, and words that may stand between its announcement and its verb.
+THREAT, REACH = 3.0, 3
+#: A word, the end of a clause, or a quotation mark.
+TOKEN = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;:\n\"“”„«»]")
+
+# Marks by which the transducers read a text.
+WORD, INSULT, VIOLENT, WORSE, ANNOUNCED, TARGET, NOT, SAYS = "word insult violent worse announced target not says".split()
+END, LINE, QUOTE, OPEN, CLOSE, ATTACK = "end line quote open close threat".split()
+MARKS = (WORD, INSULT, VIOLENT, WORSE, ANNOUNCED, TARGET, NOT, SAYS, END, LINE, QUOTE, OPEN, CLOSE)
+SIGNS = dict.fromkeys(".!?;:", END) | {"\n": LINE, '"': QUOTE, "“": QUOTE, "”": CLOSE, "„": OPEN, "«": OPEN, "»": CLOSE}
+WORDS = {w: mark for mark, words in ((VIOLENT, VIOLENCE), (ANNOUNCED, ANNOUNCEMENTS), (TARGET, TARGETS), (NOT, NEGATIONS), (SAYS, REPORTS)) for w in words}
 
 
 @dataclass
@@ -59,6 +71,76 @@ class Grammar:
     curve: tuple[float, ...] = (-3.0, 1.0, 0.5, 0.5)
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """A machine that rewrites marks: (state, mark) to (next state, mark to hand on).
+
+    What is not listed leaves the state as it is and is handed on unchanged.
+    """
+
+    steps: dict[tuple, tuple]
+    start: object = 0
+
+    def step(self, state: object, mark: object) -> tuple:
+        return self.steps.get((state, mark), (state, mark))
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One machine that does what ``second`` does with the output of ``first``."""
+    start = (first.start, second.start)
+    steps, open_states = {}, [start]
+    seen = {start}
+    while open_states:
+        state = open_states.pop()
+        for mark in MARKS:
+            one, between = first.step(state[0], mark)
+            two, out = second.step(state[1], between)
+            steps[state, mark] = (one, two), out
+            if (one, two) not in seen:
+                seen.add((one, two))
+                open_states.append((one, two))
+    return Transducer(steps, start)
+
+
+def threats() -> Transducer:
+    """A violent verb soon after an announcement is a threat, any other is an ordinary word."""
+    steps = {}
+    for left in range(REACH + 2):
+        later = max(left - 1, 0)
+        steps |= {(left, mark): (later, mark) for mark in (WORD, INSULT, TARGET, NOT, SAYS)}
+        steps |= {(left, ANNOUNCED): (REACH + 1, WORD), (left, END): (0, END), (left, LINE): (0, LINE)}
+        steps |= {(left, VIOLENT): (later, ATTACK if left else WORD), (left, WORSE): (later, ATTACK if left else INSULT)}
+    return Transducer(steps)
+
+
+def negations() -> Transducer:
+    """A negation weakens the next insult or threat of its clause."""
+    steps = {(0, NOT): (1, WORD), (1, NOT): (1, WORD), (1, END): (0, END), (1, LINE): (0, LINE)}
+    return Transducer(steps | {(state, found): (0, (found, bool(state))) for state in (0, 1) for found in (INSULT, ATTACK)})
+
+
+def quotations() -> Transducer:
+    """What stands in quotation marks is reported; a quotation ends at its closing mark or with the line."""
+    steps = {(0, QUOTE): (1, WORD), (1, QUOTE): (0, WORD), (1, LINE): (0, LINE)}
+    steps |= {(state, OPEN): (1, WORD) for state in (0, 1)} | {(state, CLOSE): (0, WORD) for state in (0, 1)}
+    found = [(kind, negated) for kind in (INSULT, ATTACK) for negated in (False, True)]
+    return Transducer(steps | {(state, hit): (state, (*hit, bool(state))) for state in (0, 1) for hit in found})
+
+
+def clauses() -> Transducer:
+    """At its end, says whether a clause had a target and a verb of saying."""
+    steps = {}
+    for target in (False, True):
+        for says in (False, True):
+            state = (target, says)
+            steps |= {(state, TARGET): ((True, says), WORD), (state, SAYS): ((target, True), WORD)}
+            steps |= {(state, mark): ((False, False), state) for mark in (END, LINE)}
+    return Transducer(steps, (False, False))
+
+
+MACHINE = reduce(compose, (threats(), negations(), quotations(), clauses()))
+
+
 class Scanner:
     """Finds the marks of a text and weighs its clauses."""
 
@@ -69,51 +151,46 @@ class Scanner:
         for stem in {*grammar.stems, *VIOLENCE}:
             self.triggers.add_word(stem, stem)
         self.triggers.make_automaton()
-        self.kind = {w: k for k, words in (("A", ANNOUNCEMENTS), ("V", VIOLENCE), ("T", TARGETS), ("N", NEGATIONS), ("R", REPORTS)) for w in words}
-
-    def clause_weight(self, words: list[str], insults: dict[int, float]) -> float:
-        """Weight of one clause: the composed machine's run over its marks."""
-        targeted = negated = reported = announced = False
-        total = 0.0
-        for at, word in enumerate(words):
-            kind = self.kind.get(word)
-            found = insults.get(at, 0.0)
-            if kind == "V" and announced:
-                found = max(found, 3.0)
-            if found:
-                total += found * (NEGATED if negated else 1.0) * (REPORTED if reported else 1.0)
-                negated = False
-            targeted |= kind == "T"
-            negated |= kind == "N"
-            reported |= kind == "R" or word[0] in "\"“«„"
-            announced |= kind == "A"
-        return total * (TARGETED if targeted else 1.0)
 
-    def features(self, text: str | None) -> tuple[float, float, float]:
-        """Heaviest clause, all clauses together, and their weight for the text's length."""
-        low = (text or "").lower()
-        clauses: dict[int, tuple[int, dict[int, float]]] = {}
+    def clause_weights(self, low: str) -> list[float]:
+        """Weights of the clauses that have one, in a text in small letters."""
+        insults: dict[int, float] = {}
         for end, stem in self.triggers.iter(low):
             start = end + 1 - len(stem)
-            if start and low[start - 1].isalpha():
+            if not start or not low[start - 1].isalpha():
+                insults[start] = max(insults.get(start, 0.0), self.stems.get(stem, 0.0))
+        if not insults:
+            return []
+        weights, state, steps = [], MACHINE.start, MACHINE.steps
+        said = quoted = 0.0
+        for token in TOKEN.finditer(low):
+            word = token.group()
+            mark = SIGNS.get(word) or WORDS.get(word, WORD)
+            weight = insults.get(token.start(), 0.0)
+            if weight:
+                mark = WORSE if mark == VIOLENT else INSULT
+            state, out = steps[state, mark]
+            if out == WORD:
                 continue
-            # Only clauses with a trigger are read in full.
-            first = max(low.rfind(mark, 0, start) for mark in ENDS) + 1
-            limit, insults = clauses.setdefault(first, (start, {}))
-            insults[start] = max(insults.get(start, 0.0), self.stems.get(stem, 0.0))
-            clauses[first] = (max(limit, end + 1), insults)
-        weights = []
-        for first, (limit, insults) in clauses.items():
-            ends = [e for mark in ENDS if (e := low.find(mark, limit)) >= 0]
-            words, found, at = [], {}, first
-            for word in low[first : min(ends, default=len(low))].split(" "):
-                inner = [w for s, w in insults.items() if at <= s < at + len(word)]
-                if word:
-                    if inner:
-                        found[len(words)] = max(inner)
-                    words.append(word.strip(",()[]|") or "|")
-                at += len(word) + 1
-            weights.append(self.clause_weight(words, found))
+            if len(out) == 3:
+                kind, negated, in_quotes = out
+                found = max(weight, THREAT if kind == ATTACK else 0.0) * (NEGATED if negated else 1.0)
+                said, quoted = (said, quoted + found) if in_quotes else (said + found, quoted)
+            elif said or quoted:
+                weights.append(self._clause(said, quoted, *out))
+                said = quoted = 0.0
+        if said or quoted:
+            weights.append(self._clause(said, quoted, *steps[state, END][1]))
+        return weights
+
+    @staticmethod
+    def _clause(said: float, quoted: float, target: bool, says: bool) -> float:
+        return (said * (REPORTED if says else 1.0) + quoted * REPORTED) * (TARGETED if target else 1.0)
+
+    def features(self, text: str | None) -> tuple[float, float, float]:
+        """Heaviest clause, all clauses together, and their weight for the text's length."""
+        low = (text or "").lower()
+        weights = self.clause_weights(low)
         if not weights:
             return 0.0, 0.0, 0.0
         total = sum(weights)
@@ -134,7 +211,7 @@ def _learn_stems(half: DataFrame) -> dict[str, float]:
     # The log odds less two standard errors, so that a few chance finds weigh little.
     odds = F.log((F.col("b") / F.lit(bad)) / ((F.col("g") + 0.5) / F.lit(good)))
     weight = odds - 2 * F.sqrt(1 / F.col("b") + 1 / (F.col("g") + 0.5))
-    strong = counted.withColumn("weight", weight).filter(F.col("weight") > SURE).orderBy(F.desc(F.col("weight") * F.sqrt("b")), "stem").limit(LEXICON)
+    strong = counted.withColumn("weight", weight).filter(F.col("weight") > SURE)
     found = {r["stem"]: min(r["weight"], 4.0) for r in strong.select("stem", "weight").toLocalIterator()}
     # A longer beginning adds nothing to one that is as telling.
     return {s: w for s, w in found.items() if not any(found.get(s[:n], -1.0) >= w - 0.1 for n in range(SHORTEST, len(s)))}
