@@ -24,6 +24,8 @@ PLACES = 1 << 13
 CENTROIDS = 4
 #: Labelled texts at most that centroids are fitted on, per language and in all.
 PER_LANGUAGE, SAMPLE = 600, 3_000
+#: Texts of each language in any case, if it has them, however many languages there are.
+FEWEST = 3
 #: A text is rejected below this share of the cosine that its language's texts commonly have.
 NEAR = 0.5
 #: Bytes turned into n-grams at once, which bounds memory for very long texts.
@@ -76,15 +78,17 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     """Fit centroids on documents with a known language.
 
     Uses at most ``PER_LANGUAGE`` different texts of each language and
-    ``SAMPLE`` in all, chosen by hash; copies of a text count once.  Rows with a
+    ``SAMPLE`` in all, chosen by hash, but never under ``FEWEST`` of a language
+    that has them; copies of a text count once.  Rows with a
     null language, or a text without letters, are left out.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(r"lang is not null and text rlike '\\p{L}'")
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros(PLACES), np.zeros((0, PLACES)), np.zeros(0, int), np.zeros(0))
-    each = min(PER_LANGUAGE, SAMPLE // len(sizes))
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))))
+    each = max(FEWEST, min(PER_LANGUAGE, SAMPLE // len(sizes)))
+    # The hash chooses some texts more, so that a language is hardly ever left with too few.
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (each + 4 * each**0.5) / n))))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,7 +98,6 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     chance = uniform(F.col("text"), seed=3)
     texts = known.filter(chance < share[F.col("lang")]).dropDuplicates(["lang", "text"]).withColumn("chance", chance)
     found = sorted(texts.mapInPandas(counted, "lang string, chance double, counts binary").collect(), key=lambda r: (r["lang"], r["chance"]))
-    # The hash chooses about as many texts as wanted, now and then a few more.
     rows = [r for _, some in groupby(found, key=lambda r: r["lang"]) for r in islice(some, each)]
     langs = np.array([r["lang"] for r in rows])
     counts = np.sqrt(np.stack([np.frombuffer(r["counts"], np.float32) for r in rows]))

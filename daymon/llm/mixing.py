@@ -66,11 +66,12 @@ def mixing_plan(
     ``source_size`` and ``target``, and ``copies``.  Documents without words
     are taken by the same rule and add nothing to the mix; sources without
     words have target 0.  Null sources form one source.  Rows that repeat an
-    id are decided alike.
+    id and its text are decided alike.
     """
     sized = docs.select(
         F.struct("*").alias("doc"),
         F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("text_key"),
         F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
     )
@@ -79,7 +80,7 @@ def mixing_plan(
         F.col("source").alias("of"), "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
     )
-    more = uniform(F.col("id"), seed=seed) < F.col("rate") - F.floor("rate")
+    more = uniform(F.col("id"), F.col("text_key"), seed=seed) < F.col("rate") - F.floor("rate")
     return sized.join(broadcast_if_few(rated), F.col("source").eqNullSafe(F.col("of"))).select(
         "doc", "size", "source_size", "target", (F.floor("rate") + more.cast("long")).alias("copies")
     )

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from daymon.llm import near_duplicates, neighbours, quality
+from daymon.llm import languages, mixing, near_duplicates, neighbours, quality
 
 from .test_corpus import prose
 
@@ -49,3 +49,15 @@ def test_recall_on_more_rows_than_the_sample(spark):
         hits += len(set(np.argsort(-scores)[:20]) & set(rows["id"]))
         assert len(rows) == 20
     assert found["query_id"].nunique() == 240 and hits / (240 * 20) >= 0.9
+
+
+def test_more_languages_than_texts_to_learn_from(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE", 10)
+    rows = [(prose(n, 5), f"l{n % 12}") for n in range(48)]
+    assert len(languages.fit(spark.createDataFrame(rows, "text string, lang string")).languages) == 12
+
+
+def test_sources_without_ids_reach_their_targets(spark):
+    docs = spark.createDataFrame([(None, prose(n, 50), "ab"[n % 2]) for n in range(2000)], "doc_id long, text string, source string")
+    plan = mixing.mixing_plan(docs).groupBy("doc.source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r["taken"] - r["target"]) < 0.06 * r["target"] for r in plan.collect())
