@@ -31,6 +31,9 @@ _CANONICAL = "yyyy-MM-dd HH:mm:ssXXX"
 # A plain decimal amount: optional minus, digits, optional fraction and exponent.
 _AMOUNT = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
+# A Brazilian amount: optional currency sign and minus, dots between all groups of three or none, comma fraction.
+_BRAZILIAN_AMOUNT = r"^(R\$\s*)?-?(\d+|\d{1,3}(\.\d{3})+)(,\d+)?$"
+
 # Offset of the feed's business days from UTC, in minutes (UTC-3).
 LOCAL_OFFSET_MINUTES = -180
 
@@ -71,6 +74,14 @@ def parse_amount(text: str | Column) -> Column:
     return F.when(t.rlike(_AMOUNT), t.try_cast("double"))
 
 
+def parse_brazilian_amount(text: str | Column) -> Column:
+    """Double value of an amount such as ``R$ 1.234,56`` or ``-123,4``, or null when it is none."""
+    raw = F.col(text) if isinstance(text, str) else text
+    t = trim_blanks(raw)
+    plain = F.translate(F.regexp_replace(t, r"^R\$\s*", ""), ",.", ".")
+    return F.when(t.rlike(_BRAZILIAN_AMOUNT), plain.try_cast("double"))
+
+
 def fold_value(value: str | None) -> str | None:
     """NFKC-normalise, lower-case and strip Unicode white space."""
     if value is None:

@@ -9,7 +9,7 @@ report days it can affect, so no per-day loop and no range join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_day, check_range, day_at_utc, shift, utc_date
@@ -26,6 +26,13 @@ def run_time_of(day_col: str = "day", run_hour_utc: int = DEFAULT_RUN_HOUR_UTC):
     return day_at_utc(F.col(day_col), 1, run_hour_utc)
 
 
+def first_run_to_see(day: Column, loaded_at: Column, run_hour_utc: int = DEFAULT_RUN_HOUR_UTC) -> Column:
+    """The day whose daily run is the first to see a row: not before its own day, nor before it loads."""
+    since_run_hour = F.unix_micros(loaded_at) - F.lit(run_hour_utc * 3_600_000_000)
+    first_run = F.ceil(since_run_hour / F.lit(86_400_000_000)).cast("int") - 1
+    return F.when(loaded_at.isNotNull(), F.greatest(day, F.date_from_unix_date(first_run)))
+
+
 def late_rows_by_day(
     df: DataFrame, spec: MonitorSpec, loaded_col: str = "loaded_at", run_hour_utc: int = DEFAULT_RUN_HOUR_UTC
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
 from ..functions.measures import exact_sum
-from ..operators import alerts, audit, baselines, cleaning, completeness, currency, lateness, log, metrics, profiling, reports, scorecard, sketches
+from ..operators import alerts, audit, baselines, cleaning, completeness, currency, drift, lateness, levels, log, metrics, profiling, projection, reports, scorecard, sketches, versions
 from ..operators.metrics import CALENDAR, OBSERVED
 from ..sources import export_feed
 from ..sources.tables import (
@@ -397,6 +397,17 @@ def log_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.log_coverage_gaps(read_audit_log(spark, tables_dir))
 
 
+def late_spend_projection(spark: SparkSession, tables_dir: str, day=REPORT_END) -> DataFrame:
+    """What each recent day will total once its late rows have arrived, with the status it will then have."""
+    return projection.late_spend_projection(read_ad_spend(spark, tables_dir), ad_spend_spec(), day)
+
+
+def audit_version_history(spark: SparkSession, tables_dir: str, where: str | None = None, through=None) -> DataFrame:
+    """Every version of each day's totals and statuses; continues the history stored in folder ``where``."""
+    where = where or new_run_dir(spark, "audit-versions")
+    return versions.extend_history(spark, read_ad_spend(spark, tables_dir), ad_spend_spec(), where, through)
+
+
 def platform_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each platform's share of the day's spend and its change since the day before."""
     totals = metrics.daily_totals(read_ad_spend(spark, tables_dir), ad_spend_spec())
@@ -474,6 +485,17 @@ def monthly_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame
     return scorecard.monthly_scorecard(read_ad_spend(spark, tables_dir), ad_spend_spec())
 
 
+def column_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and spend column: nulls, and how far its values moved since the month before."""
+    categories = ["platform", "account_id", "campaign_id", "campaign_name", "currency"]
+    return drift.column_drift(read_ad_spend(spark, tables_dir), "spend_date", categories, ["cost", "impressions", "clicks"])
+
+
+def spend_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which a platform's spend moved to a new lasting level."""
+    return levels.level_shifts(daily_totals(spark, tables_dir))
+
+
 # -------------------------------------------------------------- sketches
 
 
@@ -521,6 +543,13 @@ def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad
 
 
+def export_recovery_run(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Load the feed, then recover lines rejected only for a missing time or their number format."""
+    path = out_path or os.path.join(new_run_dir(spark, "export-recovery"), "spend_export_typed")
+    export_feed.write_ingest(read_spend_export(spark, tables_dir), path)
+    return export_feed.recover_ingest(spark, path)
+
+
 def _export_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed, _ = export_feed.ingest_export(read_spend_export(spark, tables_dir))
     return typed

@@ -46,6 +46,9 @@ ZONE_SENSITIVE = [
     "export_daily_totals",
     "load_delay_profile",
     "scheduled_daily_run",
+    "audit_version_history",
+    "late_spend_projection",
+    "export_recovery_run",
 ]
 
 
