@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_day
 
 KEY = ["month", "column_name"]
+NOTHING, TEXT, NUMBER = 0, 1, 2
 
 
 def _bucket(number: Column) -> Column:
@@ -46,18 +47,27 @@ def column_drift(df: DataFrame, date_col: str, categories: list[str], numbers: l
         for c in numbers
     ]
     day = as_day(date_col)
+    # As an aggregate the kind can be filtered without changing what is below it,
+    # so all parts of the report share one scan and one shuffle of the rows.
+    kind = F.when(F.col("text").isNotNull(), TEXT).when(F.col("number").isNotNull(), NUMBER).otherwise(NOTHING)
     counts = (
         df.where(day.isNotNull())
         .select(F.trunc(day, "month").alias("month"), F.inline(F.array(*cells)))
+        .where("month IS NOT NULL AND column_name IS NOT NULL")
         .groupBy(*KEY, "text", "number")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(kind).alias("kind"))
     )
-    filled = F.col("text").isNotNull() | F.col("number").isNotNull()
+    filled = F.col("kind") != NOTHING
     sizes = counts.groupBy(*KEY).agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("filled")
     )
-    before = sizes.select(F.add_months("month", 1).alias("month"), "column_name", F.col("filled").alias("filled_before"))
-    comparable = sizes.join(before, KEY).where("filled > 0 AND filled_before > 0").select(*KEY, "filled", "filled_before")
+    month_number = F.year("month") * 12 + F.month("month")
+    month_before = Window.partitionBy("column_name").orderBy(month_number).rangeBetween(-1, -1)
+    comparable = (
+        sizes.withColumn("filled_before", F.max("filled").over(month_before))
+        .where("filled > 0 AND filled_before > 0")
+        .select(*KEY, "filled", "filled_before")
+    )
 
     # Each count stands in its own month and, as the past, in the next one.
     zero = F.lit(0).cast("long")
@@ -67,21 +77,21 @@ def column_drift(df: DataFrame, date_col: str, categories: list[str], numbers: l
     )
     pairs = (
         counts.where(filled)
-        .select("column_name", "text", "number", F.inline(places))
+        .select("column_name", "text", "number", "kind", F.inline(places))
         .groupBy(*KEY, "text", "number")
-        .agg(F.sum("now").alias("now"), F.sum("past").alias("past"))
+        .agg(F.sum("now").alias("now"), F.sum("past").alias("past"), F.max("kind").alias("kind"))
     )
 
     def gap(now: Column, past: Column) -> Column:
         return F.abs(now / F.col("filled") - past / F.col("filled_before"))
 
     texts = (
-        pairs.where(F.col("text").isNotNull())
+        pairs.where(F.col("kind") == TEXT)
         .join(comparable, KEY)
         .groupBy(*KEY)
         .agg((F.sum(gap(F.col("now"), F.col("past"))) / 2).alias("distance"))
     )
-    bucketed = pairs.where(F.col("number").isNotNull()).withColumn("bucket", _bucket(F.col("number")))
+    bucketed = pairs.where(F.col("kind") == NUMBER).withColumn("bucket", _bucket(F.col("number")))
     below = Window.partitionBy(*KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         bucketed.groupBy(*KEY, "bucket")

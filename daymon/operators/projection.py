@@ -22,39 +22,53 @@ from .lateness import DEFAULT_RUN_HOUR_UTC, first_run_to_see
 from .metrics import CALENDAR, previous_total
 
 
-def _still_to_grow(counts: DataFrame, horizon: int) -> DataFrame:
-    """Per value and age below ``horizon``: the factor by which a day of that age still grows.
+def _by_age(counts: DataFrame, horizon: int) -> DataFrame:
+    """Per value and day of up to ``horizon`` days: its total, and the factor by which it still grows.
 
-    ``counts`` holds the number of rows ``n`` per value, row ``age`` (days from
-    a row's day to its load) and ``day_age`` (days from its day to now).  A row
-    counts as loaded at every age from its own up to its day's, so it is added
-    where that span begins and taken off where it ends; running sums do the
-    rest, over at most ``horizon`` rows per value.
+    ``counts`` holds the rows ``n`` and partial sums per value, row ``age`` (days
+    from a row's day to its load) and ``day_age`` (days from its day to now).  A
+    row counts as loaded at every age from its own up to its day's, so it is
+    added where that span begins and taken off where it ends, and running sums
+    over the ages give the numbers loaded.  Between two listed ages they, and
+    with them the growth, stay the same.
     """
     zero = F.lit(0).cast("long")
 
-    def step(age, later, so_far):
-        return F.struct(age.cast("int").alias("age"), later.alias("later"), so_far.alias("so_far"))
+    def step(age, later, so_far, own=False):
+        parts = [(F.col(c) if own else F.lit(None).cast(counts.schema[c].dataType)).alias(c) for c in ("exact", "rest")]
+        return F.struct(
+            age.cast("int").alias("age"), later.alias("later"), so_far.alias("so_far"), *parts, F.lit(own).alias("is_day")
+        )
 
     n = F.col("n")
-    # "later" counts rows loaded by the next age, so its spans begin one age earlier.
-    begins = step(F.greatest(F.col("age") - 1, F.lit(0)), n, zero), step(F.col("age"), zero, n)
-    ends = step(F.col("day_age"), -n, -n)
-    steps = counts.select("dimension", F.inline(F.array(*begins, ends)))
-    every_age = counts.select("dimension").distinct().select(
-        "dimension", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("age"), zero.alias("later"), zero.alias("so_far")
+    steps = F.array(
+        # "later" counts rows loaded by the next age, so its spans begin one age earlier.
+        step(F.greatest(F.col("age") - 1, F.lit(0)), n, zero),
+        step(F.col("age"), zero, n),
+        step(F.col("day_age"), -n, -n, own=True),
     )
     per_age = (
-        steps.where(F.col("age") < horizon)
-        .unionByName(every_age)
+        counts.select("dimension", F.inline(steps))
+        .where(F.col("age") <= horizon)
         .groupBy("dimension", "age")
-        .agg(F.sum("later").alias("later"), F.sum("so_far").alias("so_far"))
+        .agg(
+            F.sum("later").alias("later"),
+            F.sum("so_far").alias("so_far"),
+            combine(F.sum("exact"), F.sum("rest")).alias("loaded_total"),
+            F.max("is_day").alias("is_day"),
+        )
     )
     upwards = Window.partitionBy("dimension").orderBy("age")
     later, so_far = F.sum("later").over(upwards), F.sum("so_far").over(upwards)
-    growth = per_age.select("dimension", "age", F.when(so_far > 0, later / so_far).otherwise(1.0).alias("growth"))
+    ages_alike = F.lead("age", 1, horizon).over(upwards) - F.col("age")
+    growth = F.when(so_far > 0, F.pow(later / so_far, ages_alike)).otherwise(1.0)
     downwards = Window.partitionBy("dimension").orderBy(F.desc("age"))
-    return growth.select("dimension", F.col("age").alias("day_age"), F.product("growth").over(downwards).alias("factor"))
+    return (
+        per_age.withColumn("growth", growth)
+        .withColumn("factor", F.product("growth").over(downwards))
+        .where("is_day")
+        .select("dimension", F.col("age").alias("day_age"), "loaded_total", "factor")
+    )
 
 
 def late_spend_projection(
@@ -88,14 +102,10 @@ def late_spend_projection(
         .agg(F.count(F.lit(1)).alias("n"), F.sum("exact").alias("exact"), F.sum("rest").alias("rest"))
         .withColumn("day_age", F.datediff(F.lit(last), "day"))
     )
-    totals = (
-        counts.where(F.col("day_age") <= horizon)
-        .groupBy("day", "dimension", "day_age")
-        .agg(combine(F.sum("exact"), F.sum("rest")).alias("loaded_total"))
-    )
-    factors = _still_to_grow(counts, horizon)
-    both = totals.join(factors, ["dimension", "day_age"], "left").withColumn(
-        "projected_total", F.col("loaded_total") * F.coalesce("factor", F.lit(1.0))
+    both = _by_age(counts, horizon).select(
+        F.date_sub(F.lit(last), F.col("day_age")).alias("day"),
+        "*",
+        (F.col("loaded_total") * F.col("factor")).alias("projected_total"),
     )
     for name in ("loaded", "projected"):
         both = both.withColumn(f"{name}_prev", previous_total(["dimension"], CALENDAR, f"{name}_total"))
