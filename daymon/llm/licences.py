@@ -41,6 +41,11 @@ NAMES = (
     ("AGPL-3.0", "GNU Affero General Public License, version 3"),
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("BSL-1.0", "Boost Software License, version 1.0"),
+    ("ISC", "ISC License"),
+    ("Zlib", "zlib License"),
+    ("Unlicense", "Unlicense"),
     *((f"CC-{kind}-{version}", name) for kind, words in _CREATIVE_COMMONS.items() for version, port in (("3.0", "Unported"), ("4.0", "International"))
       for name in (f"CC {kind} {version}", f"Creative Commons {words} {version} {port} License")),
 )
@@ -58,6 +63,14 @@ TITLES = (
     ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
 )
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+)
+# Clauses that make one licence of another: licence with the clause, licence without it, text.
+ADDED_CLAUSES = (("BSD-3-Clause", "BSD-2-Clause", BSD_CLAUSES[2]),)
 # Headers of source files and opening paragraphs of licence files.
 PASSAGES = (
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
@@ -65,7 +78,9 @@ PASSAGES = (
     ("Apache-2.0", 'Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at'),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", BSD_OPENING),
+    ("BSD-2-Clause", " ".join((BSD_OPENING, *BSD_CLAUSES[:2]))),
+    ("BSD-3-Clause", " ".join((BSD_OPENING, *BSD_CLAUSES))),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below."),
     ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
@@ -75,6 +90,11 @@ PASSAGES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright to the public domain under CC0 1.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt)"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 STATEMENTS = ("{}", "Licensed under the {}.", "Released under the {}.")
 # Standard notices by SPDX licence identifier.
@@ -134,13 +154,22 @@ def _squares(words: Column, square: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array_sort(words), start, add, lambda state: state["sum"])
 
 
-def stated_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, alike: float = ALIKE) -> DataFrame:
+def stated_licences(
+    files: DataFrame,
+    notices: tuple[tuple[str, str], ...] = NOTICES,
+    alike: float = ALIKE,
+    added_clauses: tuple[tuple[str, str, str], ...] = ADDED_CLAUSES,
+) -> DataFrame:
     """(path, licence, score) of files that state a licence: that of the closest notice in any line or paragraph.
 
     Of equally close notices the first line counts, then the first paragraph.
+    A file that also has the clause by which another licence extends the one
+    found has that other licence.
     A single word in common is not enough, unless the notice has no more: "mit"
     is a German word as well.
     """
+    notices = (*notices, *((licence, text) for licence, _, text in added_clauses))
+    extended = [None] * (len(notices) - len(added_clauses)) + [without for _, without, _ in added_clauses]
     weights, idf, unknown = notice_weights(notices)
     telling = telling_terms(weights, alike)
     terms = lambda text: F.split(F.lower(text), BETWEEN_TERMS)
@@ -162,17 +191,22 @@ def stated_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOT
     for n, term, weight in weights:
         shares[n][term] = weight * idf[term]
     # The notices are a parameter; their terms are few.
-    index = F.broadcast(files.sparkSession.createDataFrame([(notices[n][0], found) for n, found in enumerate(shares)], "licence string, shares map<string, double>"))
+    index = F.broadcast(files.sparkSession.createDataFrame(
+        [(notices[n][0], extended[n], found) for n, found in enumerate(shares)], "licence string, extended string, shares map<string, double>"
+    ))
     dot = F.aggregate("known", F.lit(0.0), lambda total, word: total + F.coalesce(F.element_at("shares", word), F.lit(0.0)))
     common = F.size(F.array_intersect("known", F.map_keys("shares")))
     close = (
         passages.crossJoin(index)
         .filter(common >= F.least(F.lit(2), F.size("shares")))
-        .select("path", "at", "licence", (dot / F.col("length")).alias("score"))
+        .select("path", "at", "licence", "extended", (dot / F.col("length")).alias("score"))
         .filter(F.col("score") >= alike)
     )
     best = F.max(F.struct(F.round("score", 9).alias("score"), (-F.col("at")).alias("order"), "licence")).alias("best")
-    return close.groupBy("path").agg(best).select("path", "best.licence", "best.score")
+    # At most one entry for each added clause.
+    clauses = F.array_sort(F.collect_set(F.when(F.col("extended").isNotNull(), F.struct("extended", "licence")))).alias("clauses")
+    by_clause = F.try_element_at(F.filter("clauses", lambda c: c["extended"] == F.col("best.licence")), F.lit(1))["licence"]
+    return close.groupBy("path").agg(best, clauses).select("path", F.coalesce(by_clause, "best.licence").alias("licence"), "best.score")
 
 
 def _directory(path: Column) -> Column:

@@ -247,3 +247,19 @@ def test_standard_headers_and_licence_files_are_recognised(spark):
     files = spark.createDataFrame([(f"{n}/a", text) for n, (_, text) in enumerate(texts)], "path string, text string")
     found = {r["path"]: r["licence"] for r in licences.file_licences(files).collect()}
     assert [found[f"{n}/a"] for n in range(len(texts))] == [licence for licence, _ in texts]
+
+
+def test_the_third_clause_tells_the_bsd_licences_apart(spark):
+    opening = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    clauses = [
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.",
+        "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.",
+        "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.",
+    ]
+    texts = {
+        f"{n}-{kind}": gap.join(["Copyright (c) 2024, Example", opening, *clauses[:n], "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""])
+        for n in (2, 3) for kind, gap in (("apart", "\n\n"), ("together", "\n"))
+    }
+    texts |= {f"{n}-in-lines": "\n".join(part.replace("\n  ", "").replace("\n", " ") for part in (opening, *clauses[:n])) for n in (2, 3)}
+    found = licences.stated_licences(spark.createDataFrame(list(texts.items()), "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {path: f"BSD-{path[0]}-Clause" for path in texts}
