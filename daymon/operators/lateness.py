@@ -16,7 +16,7 @@ from ..functions.dates import as_day, check_range, day_at_utc, shift, utc_date
 from ..functions.measures import exact_parts, combine
 from ..functions.status import pct_change, round2, status_rule
 from ..spec import METRIC_COLUMNS, MonitorSpec
-from ._common import allowed_filter, broadcast_if_counted_small
+from ._common import allowed_filter, broadcast_if_bounded
 
 DEFAULT_RUN_HOUR_UTC = 12
 
@@ -71,11 +71,21 @@ def stale_log_days(df: DataFrame, spec: MonitorSpec, log: DataFrame, loaded_col:
 
     A row dated x can change the metric rows of x and x + 1, so each row is
     sent to those two days before the join with the (one row per day) log times.
+    Only rows around the logged days that loaded after the earliest log write
+    can count, and these bounds reach the scan.
     """
-    logged = broadcast_if_counted_small(logged_times(log, spec.dataset, spec.table_name))
-    rows = df.where(allowed_filter(spec.dimension_col, spec)).select(
-        as_day(spec.date_col).alias("src_day"), F.col(loaded_col).alias("loaded_at")
-    )
+    logged = logged_times(log, spec.dataset, spec.table_name)
+    micros = F.unix_micros(F.min("logged_at"))
+    days, first, last, earliest = logged.agg(F.count(F.lit(1)), F.min("day"), F.max("day"), micros).first()
+    logged = broadcast_if_bounded(logged, days)
+    rows = df.where(allowed_filter(spec.dimension_col, spec))
+    if earliest is None:
+        rows = rows.where(F.lit(False))
+    else:
+        rows = rows.where(F.col(loaded_col) > F.timestamp_micros(F.lit(earliest))).where(
+            as_day(spec.date_col).between(F.lit(shift(first, -1)), F.lit(last))
+        )
+    rows = rows.select(as_day(spec.date_col).alias("src_day"), F.col(loaded_col).alias("loaded_at"))
     candidates = rows.select(
         F.explode(F.array(F.col("src_day"), F.date_add("src_day", 1))).alias("day"), "loaded_at"
     )

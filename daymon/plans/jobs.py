@@ -250,13 +250,14 @@ def named_tables_monitor_run(
     return runs.run_history(spark, monitors, path, run_ts, fail=False).updates
 
 
-def monitored_sources(spark: SparkSession, tables_dir: str) -> dict:
+def monitored_sources(spark: SparkSession, tables_dir: str, distinct: bool = True) -> dict:
     """The monitored tables by (dataset, table_name), in the columns their targets name.
 
     The export feed is monitored through its typed load: its parsed day and
-    amount stand under the raw column names the target refers to.
+    amount stand under the raw column names the target refers to.  With
+    ``distinct=False`` lines that were landed twice stay in it twice.
     """
-    typed, _ = export_feed.ingest_export(read_spend_export(spark, tables_dir))
+    typed = _export_typed(spark, tables_dir, distinct)
     export_view = typed.select(
         F.col("day").alias("event_time"),
         "platform",
@@ -273,9 +274,9 @@ def monitored_sources(spark: SparkSession, tables_dir: str) -> dict:
     }
 
 
-def monitored_source(spark: SparkSession, tables_dir: str, spec: MonitorSpec) -> DataFrame:
+def monitored_source(spark: SparkSession, tables_dir: str, spec: MonitorSpec, distinct: bool = True) -> DataFrame:
     """The table a spec monitors: a known one, or else the folder's table of that name."""
-    known = monitored_sources(spark, tables_dir).get((spec.dataset, spec.table_name))
+    known = monitored_sources(spark, tables_dir, distinct).get((spec.dataset, spec.table_name))
     return read_table(spark, tables_dir, spec.table_name) if known is None else known
 
 
@@ -351,7 +352,7 @@ def monitor_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per active target: latest source day, latest logged day, and the lag."""
     specs = [spec_from_target(t) for t in load_targets(read_monitor_targets(spark, tables_dir))]
     return alerts.monitor_freshness(
-        [(monitored_source(spark, tables_dir, sp), sp) for sp in specs], read_audit_log(spark, tables_dir)
+        [(monitored_source(spark, tables_dir, sp, distinct=False), sp) for sp in specs], read_audit_log(spark, tables_dir)
     )
 
 
@@ -550,9 +551,8 @@ def export_recovery_run(spark: SparkSession, tables_dir: str, out_path: str | No
     return export_feed.recover_ingest(spark, path)
 
 
-def _export_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed, _ = export_feed.ingest_export(read_spend_export(spark, tables_dir))
-    return typed
+def _export_typed(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    return export_feed.typed_rows(export_feed.classify_lines(read_spend_export(spark, tables_dir), distinct))
 
 
 def export_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -567,7 +567,7 @@ def export_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_missing_dates(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Days on which the export feed delivered no valid line."""
-    return completeness.missing_dates(_export_typed(spark, tables_dir), export_feed_spec(), start, end)
+    return completeness.missing_dates(_export_typed(spark, tables_dir, distinct=False), export_feed_spec(), start, end)
 
 
 def export_metric_report(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:

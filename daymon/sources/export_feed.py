@@ -40,14 +40,16 @@ TYPED_COLUMNS = (
 QUARANTINE_COLUMNS = ("export_file", "line_no", "event_time", "cost_text", "reason")
 
 
-def classify_lines(raw: DataFrame) -> DataFrame:
+def classify_lines(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per distinct line with parsed ``day``/``cost`` and ``load_status``.
 
     Relanded files repeat (export_file, line_no) with identical content, so
-    any one copy stands for the line.
+    any one copy stands for the line.  With ``distinct=False`` the copies stay
+    in, which saves a shuffle of the feed where they change nothing, such as
+    when asking for its days.
     """
     return (
-        raw.dropDuplicates(list(LINE_KEY))
+        (raw.dropDuplicates(list(LINE_KEY)) if distinct else raw)
         .withColumn("day", parse_event_day("event_time"))
         .withColumn("cost", parse_amount("cost_text"))
         .withColumn(

@@ -1,6 +1,7 @@
 """Physical-plan properties: pushdown, pruning, no per-row Python, bounded scans."""
 
 from daymon.operators import audit, metrics
+from daymon.plans import jobs
 from daymon.sources.tables import read_ad_spend
 from daymon.spec import ad_spend_spec
 
@@ -29,3 +30,20 @@ def test_backfill_plan_has_no_python_and_two_scans(spark, sf001):
         p = plan(df)
         assert "Python" not in p and "ArrowEval" not in p
         assert p.count("FileScan parquet") == 2
+
+
+def test_reports_on_rows_by_age_and_by_column_read_their_source_once(spark, sf001):
+    for job in (jobs.late_spend_projection, jobs.column_drift_report):
+        df = job(spark, sf001)
+        df.collect()
+        final = plan(df).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1
+
+
+def test_stale_days_look_only_at_rows_loaded_after_the_first_log_write(spark, sf001):
+    p = plan(jobs.late_data_rerun_days(spark, sf001))
+    assert "GreaterThan(loaded_at," in p and "LessThanOrEqual(spend_date," in p
+
+
+def test_days_of_the_export_feed_need_no_deduplication(spark, sf001):
+    assert "line_no" not in plan(jobs.export_missing_dates(spark, sf001))
