@@ -8,7 +8,7 @@ Unicode folding then runs on distinct values only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_day
@@ -188,14 +188,21 @@ def dropped_dimensions(df: DataFrame, spec: MonitorSpec) -> DataFrame:
     """(day, value) pairs with a total on day - 1 and no row on day.
 
     Only days up to the table's last day count, so the day after the end of
-    the data is not reported.  Totals are one row per (day, value), so the
-    shifted anti join only ever sees aggregated rows.
+    the data is not reported.  Each total looks at the next one of its value.
     """
-    totals = daily_totals(df, spec)
-    shifted = totals.select(F.date_add("day", 1).alias("day"), "dimension", F.col("total").alias("prev_total"))
     last_day = df.agg(F.max(as_day(spec.date_col))).scalar()
-    dropped = shifted.join(totals.select("day", "dimension"), ["day", "dimension"], "left_anti")
-    return dropped.where(F.col("day") <= last_day).select("day", "dimension", "prev_total")
+    after = F.date_add("day", 1)
+    return (
+        daily_totals(df, spec)
+        .withColumn("next_day", _next_day())
+        .where((after <= last_day) & (F.col("next_day").isNull() | (F.col("next_day") > after)))
+        .select(after.alias("day"), "dimension", F.col("total").alias("prev_total"))
+    )
+
+
+def _next_day():
+    """The next day on which the same value has a row."""
+    return F.lead("day").over(Window.partitionBy("dimension").orderBy("day"))
 
 
 def dimension_gaps(df: DataFrame, spec: MonitorSpec) -> DataFrame:
@@ -205,9 +212,5 @@ def dimension_gaps(df: DataFrame, spec: MonitorSpec) -> DataFrame:
         .select(F.col(spec.dimension_col).alias("dimension"), as_day(spec.date_col).alias("day"))
         .distinct()
     )
-    spans = present.groupBy("dimension").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    inside = spans.where(F.datediff("last", "first") >= 2).select(
-        "dimension",
-        F.explode(F.sequence(F.date_add("first", 1), F.date_sub("last", 1))).alias("day"),
-    )
-    return inside.join(present, ["dimension", "day"], "left_anti").select("dimension", "day")
+    gaps = present.withColumn("next_day", _next_day()).where(F.datediff("next_day", "day") >= 2)
+    return gaps.select("dimension", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next_day", 1))).alias("day"))

@@ -32,8 +32,8 @@ def test_backfill_plan_has_no_python_and_two_scans(spark, sf001):
         assert p.count("FileScan parquet") == 2
 
 
-def test_reports_on_rows_by_age_and_by_column_read_their_source_once(spark, sf001):
-    for job in (jobs.late_spend_projection, jobs.column_drift_report):
+def test_reports_read_their_source_once(spark, sf001):
+    for job in (jobs.late_spend_projection, jobs.column_drift_report, jobs.missing_dates_by_dimension):
         df = job(spark, sf001)
         df.collect()
         final = plan(df).split("== Initial Plan ==")[0]
