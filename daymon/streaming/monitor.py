@@ -91,15 +91,14 @@ def start_monitor_log(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         batch = batch.persist()
         try:
             # Days changed by this batch: at most one per calendar day.
             days = [r["day"] for r in batch.select("day").distinct().collect() if r["day"] is not None]
-            upsert_by_month(batch, summary_path, ["day", "dimension"], SUMMARY_COLUMNS)
+            upsert_by_month(spark, batch, summary_path, ["day", "dimension"], SUMMARY_COLUMNS)
         finally:
             batch.unpersist()
-        refresh_days(session, summary_path, log_path, spec, days, run_timestamp(), start, end)
+        refresh_days(spark, summary_path, log_path, spec, days, run_timestamp(), start, end)
 
     writer = (
         running_summary(stream, spec)

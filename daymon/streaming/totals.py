@@ -31,11 +31,16 @@ EXPORT_TOTAL_COLUMNS = ("day", "dimension", "total", "rows")
 MONTH_COL = "month"
 
 
-def upsert_by_month(batch: DataFrame, path: str, keys, columns) -> None:
-    """Upsert ``batch`` into a month-partitioned table at ``path``."""
+def upsert_by_month(spark: SparkSession, batch: DataFrame, path: str, keys, columns) -> None:
+    """Upsert ``batch`` into a month-partitioned table at ``path``.
+
+    ``spark`` is the session that started the stream.  The batch's own session
+    has adaptive execution off and as many shuffle partitions as the state, which
+    is far too many for the few rows of a totals table.
+    """
     with_month = batch.select(*columns).withColumn(MONTH_COL, F.date_format("day", "yyyy-MM"))
-    with scratch_copies(batch.sparkSession) as copied:
-        upsert_table(batch.sparkSession, copied(with_month), path, keys, (*columns, MONTH_COL), MONTH_COL, with_month.schema)
+    with scratch_copies(spark) as copied:
+        upsert_table(spark, copied(with_month), path, keys, (*columns, MONTH_COL), MONTH_COL, with_month.schema)
 
 
 def stored_schema(columns) -> T.StructType:
@@ -89,7 +94,7 @@ def start_daily_totals(
     """Keep ``out_path`` equal to the daily totals of every row seen so far."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_month(batch, out_path, ["day", "dimension"], TOTAL_COLUMNS)
+        upsert_by_month(spark, batch, out_path, ["day", "dimension"], TOTAL_COLUMNS)
 
     return _start(running_totals(stream, spec), sink, checkpoint, "update", available_now, name)
 
@@ -122,7 +127,7 @@ def start_export_totals(
     )
 
     def totals_sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_month(batch, out_path, ["day", "dimension"], EXPORT_TOTAL_COLUMNS)
+        upsert_by_month(spark, batch, out_path, ["day", "dimension"], EXPORT_TOTAL_COLUMNS)
 
     def bad_sink(batch: DataFrame, batch_id: int) -> None:
         # One partition per batch: a replayed batch overwrites exactly its own lines.

@@ -7,7 +7,7 @@ import pytest
 
 from daymon.sources.tables import AD_SPEND_SCHEMA, SPEND_EXPORT_SCHEMA
 from daymon.spec import DEFAULT_PLATFORMS, MonitorSpec
-from daymon.streaming import totals
+from daymon.streaming import monitor, totals
 
 T0 = dt.datetime(2024, 1, 2, 6, 0)
 # Made-up export lines: line 1 of f1 is landed again a day later in a second file.
@@ -64,3 +64,20 @@ def test_spend_stream_resumes_without_double_counting(spark, tmp_dir):
     run()
     got = sorted(tuple(r) for r in totals.read_totals(spark, os.path.join(tmp_dir, "t")).collect())
     assert got == [(d, "bing", 4.0), (d, "dv", None)]
+
+
+def test_audit_rows_of_a_batch_are_planned_adaptively(spark, tmp_dir, monkeypatch):
+    spec = MonitorSpec("ds", "tbl", "spend_date", "platform", "cost", allowed=DEFAULT_PLATFORMS)
+    landing, adaptive = os.path.join(tmp_dir, "landing"), []
+    upsert = monitor.upsert_log
+
+    def noted(session, rows, where):
+        adaptive.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return upsert(session, rows, where)
+
+    monkeypatch.setattr(monitor, "upsert_log", noted)
+    land(spark, [(1, dt.date(2024, 1, 1), "bing", 1, 2, "c", 1.5, 1, 1, "BRL", T0)], AD_SPEND_SCHEMA, landing)
+    stream = totals.read_stream(spark, landing, AD_SPEND_SCHEMA)
+    monitor.start_monitor_log(spark, stream, spec, os.path.join(tmp_dir, "s"), os.path.join(tmp_dir, "log"),
+                              os.path.join(tmp_dir, "cp")).awaitTermination()
+    assert adaptive == ["true"]
