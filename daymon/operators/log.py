@@ -74,8 +74,16 @@ def _read_stored(spark: SparkSession, where: str, schema: T.StructType) -> DataF
     return spark.table(where) if is_table_name(where) else spark.read.schema(schema).parquet(where)
 
 
+def _by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of a partition side by side, so that it gets one file, or several if it is large.
+
+    Otherwise every task writes a file into every partition.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def _create_stored(df: DataFrame, where: str, partition_col: str, mode: str = "errorifexists") -> None:
-    writer = df.write.mode(mode).partitionBy(partition_col)
+    writer = _by_partition(df, partition_col).write.mode(mode).partitionBy(partition_col)
     if is_table_name(where):
         writer.format("parquet").saveAsTable(where)
     else:
@@ -90,7 +98,8 @@ def _replace_partitions(df: DataFrame, where: str, partition_col: str) -> None:
         location = spark.sql(f"DESCRIBE FORMATTED {where}").where("col_name = 'Location'").first()["data_type"]
     else:
         location = where
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(location)
+    writer = _by_partition(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(location)
     if is_table_name(where):
         spark.catalog.recoverPartitions(where)
         spark.catalog.refreshTable(where)

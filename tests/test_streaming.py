@@ -66,6 +66,20 @@ def test_spend_stream_resumes_without_double_counting(spark, tmp_dir):
     assert got == [(d, "bing", 4.0), (d, "dv", None)]
 
 
+def test_totals_have_one_file_per_month(spark, tmp_dir):
+    spec = MonitorSpec("ds", "tbl", "spend_date", "platform", "cost", allowed=DEFAULT_PLATFORMS)
+    landing, out = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "t")
+    for part in range(2):
+        rows = [(i, dt.date(2024, 1 + i % 3, 1 + i % 28), "bing", 1, 2, "c", 1.0, 1, 1, "BRL", T0) for i in range(part, 200, 2)]
+        land(spark, rows, AD_SPEND_SCHEMA, landing)
+        stream = totals.read_stream(spark, landing, AD_SPEND_SCHEMA)
+        totals.start_daily_totals(spark, stream, spec, out, os.path.join(tmp_dir, "cp")).awaitTermination()
+        months = [d for d in os.listdir(out) if d.startswith("month=")]
+        assert len(months) == 3
+        assert [len([f for f in os.listdir(os.path.join(out, m)) if f.endswith(".parquet")]) for m in months] == [1, 1, 1]
+    assert sum(r["total"] for r in totals.read_totals(spark, out).collect()) == 200.0
+
+
 def test_audit_rows_of_a_batch_are_planned_adaptively(spark, tmp_dir, monkeypatch):
     spec = MonitorSpec("ds", "tbl", "spend_date", "platform", "cost", allowed=DEFAULT_PLATFORMS)
     landing, adaptive = os.path.join(tmp_dir, "landing"), []
