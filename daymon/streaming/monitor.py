@@ -21,7 +21,7 @@ from ..operators.audit import audit_rows_for_days
 from ..operators.log import upsert_log
 from ..operators.metrics import source_rows
 from ..spec import MonitorSpec
-from .totals import stored_schema, upsert_by_month
+from .totals import bounded_state, stored_schema, upsert_by_month
 
 SUMMARY_COLUMNS = ("day", "dimension", "rows", "total")
 
@@ -110,4 +110,5 @@ def start_monitor_log(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with bounded_state(stream.sparkSession):
+        return writer.start()

@@ -11,6 +11,9 @@ the checkpoint folder; a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +32,25 @@ EXPORT_TOTAL_COLUMNS = ("day", "dimension", "total", "rows")
 # Stored totals are partitioned by month: a batch rewrites only the months it
 # touched, and a table of a few rows per day stays a few files per month.
 MONTH_COL = "month"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A batch has one task per partition of the state, and each task reports to
+# Spark's driver on every partition: what is sent grows with the square of this.
+STATE_PARTITIONS = 64
+
+
+@contextmanager
+def bounded_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the ``with`` block keep their state in at most ``STATE_PARTITIONS`` partitions.
+
+    A stream copies the session's settings when it starts, and the checkpoint
+    then fixes the number, so a resumed stream keeps the one it began with.
+    """
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(before), STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def upsert_by_month(spark: SparkSession, batch: DataFrame, path: str, keys, columns) -> None:
@@ -64,7 +86,8 @@ def _start(
     writer = writer.foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with bounded_state(query_df.sparkSession):
+        return writer.start()
 
 
 def read_stream(spark: SparkSession, source_path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:

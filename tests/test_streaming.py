@@ -95,3 +95,28 @@ def test_audit_rows_of_a_batch_are_planned_adaptively(spark, tmp_dir, monkeypatc
     monitor.start_monitor_log(spark, stream, spec, os.path.join(tmp_dir, "s"), os.path.join(tmp_dir, "log"),
                               os.path.join(tmp_dir, "cp")).awaitTermination()
     assert adaptive == ["true"]
+
+
+@pytest.mark.parametrize("kind", ["export", "spend", "monitor"])
+def test_state_partitions_do_not_grow_with_the_shuffle_partitions(spark, tmp_dir, kind):
+    spec = MonitorSpec("ds", "tbl", "spend_date", "platform", "cost", allowed=DEFAULT_PLATFORMS)
+    landing, cp, out = (os.path.join(tmp_dir, x) for x in ("landing", "cp", "out"))
+    schema = SPEND_EXPORT_SCHEMA if kind == "export" else AD_SPEND_SCHEMA
+    land(spark, FIRST if kind == "export" else [(1, dt.date(2024, 1, 1), "bing", 1, 2, "c", 1.5, 1, 1, "BRL", T0)], schema, landing)
+    stream = totals.read_stream(spark, landing, schema)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "80")
+    try:
+        if kind == "export":
+            q = totals.start_export_totals(spark, stream, out, os.path.join(tmp_dir, "quarantine"), cp)
+        elif kind == "spend":
+            q = totals.start_daily_totals(spark, stream, spec, out, cp)
+        else:
+            q = monitor.start_monitor_log(spark, stream, spec, out, os.path.join(tmp_dir, "log"), cp)
+        q.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "80"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for progress in (os.path.join(cp, "totals"), os.path.join(cp, "quarantine")) if kind == "export" else (cp,):
+        state = os.path.join(progress, "state", "0")
+        assert len([d for d in os.listdir(state) if d.isdigit()]) == totals.STATE_PARTITIONS
